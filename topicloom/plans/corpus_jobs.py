@@ -41,3 +41,43 @@ def run_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
     reason = config.rejection_reason()
     return rc.select("run_id", reason.alias("reason")).select(
         "run_id", F.col("reason").isNull().alias("valid"), "reason")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each job returns; tests compare.
+
+CORPUS_SNAPSHOT_LATEST_SQL = """SELECT article_id, revision_id, site_id, title, text, lang,
+       category, revised_at
+FROM (SELECT DISTINCT * FROM articles)
+QUALIFY row_number() OVER (PARTITION BY article_id
+                           ORDER BY revised_at DESC, revision_id DESC) = 1"""
+
+CORPUS_APPLY_EDITS_SQL = f"""WITH snap AS ({CORPUS_SNAPSHOT_LATEST_SQL}),
+ev AS (SELECT DISTINCT ON (event_id) *, lower(trim(op)) AS op_norm FROM article_edits),
+cand AS (
+  SELECT article_id, revised_at AS t, 0 AS src, NULL::BIGINT AS event_id, 'keep' AS op_norm,
+         revision_id, site_id, title, text, lang, category FROM snap
+  UNION ALL
+  SELECT article_id, event_time, 1, event_id, op_norm, revision_id, site_id, title, text,
+         lang, NULL FROM ev WHERE op_norm IN ('upsert', 'delete')),
+w AS (SELECT * FROM cand
+      QUALIFY row_number() OVER (PARTITION BY article_id
+                                 ORDER BY t DESC, src DESC, event_id DESC NULLS LAST) = 1)
+SELECT w.article_id, w.revision_id, w.site_id, w.title, w.text, w.lang,
+       s.category, w.t AS updated_at
+FROM w LEFT JOIN snap s ON w.article_id = s.article_id
+WHERE w.op_norm <> 'delete'"""
+
+RUN_CONFIG_CHECK_SQL = """SELECT run_id, reason IS NULL AS valid, reason FROM (
+  SELECT run_id, CASE
+    WHEN NOT coalesce(num_topics >= 2, false) THEN 'num_topics'
+    WHEN NOT coalesce(max_iterations >= 1, false) THEN 'max_iterations'
+    WHEN NOT coalesce(terms_per_topic >= 1, false) THEN 'terms_per_topic'
+    WHEN NOT coalesce(min_text_length <= max_text_length, false) THEN 'text_length'
+    WHEN NOT coalesce(min_df >= 1, false) THEN 'min_df'
+    WHEN NOT coalesce(max_df IS NULL OR (max_df > 0 AND max_df <= 1), false) THEN 'max_df'
+    WHEN NOT coalesce(subsampling_rate > 0 AND subsampling_rate <= 1, false)
+      THEN 'subsampling_rate'
+    WHEN NOT coalesce(vocab_size IS NULL OR vocab_size >= 1, false) THEN 'vocab_size'
+    WHEN NOT coalesce(min_tokens >= 0, false) THEN 'min_tokens'
+  END AS reason FROM run_configs)"""

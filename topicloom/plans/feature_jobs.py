@@ -11,6 +11,7 @@ from topicloom.functions import text as tx
 from topicloom.operators import features as ft
 from topicloom.operators import reports as rep
 from topicloom.operators.tokens import prepare_corpus
+from topicloom.plans import sql_fragments as q
 from topicloom.session import new_dir
 from topicloom.sinks import reports as rp
 from topicloom.sources import stopwords as sw
@@ -168,3 +169,45 @@ def approx_top_doc_freq(spark: SparkSession, data_dir: str, n: int = 100) -> Dat
     bounded sketch; their estimates are reported.
     """
     return rep.approx_top_df(_corpus(spark, data_dir), n)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each job returns; tests compare.
+
+VOCABULARY_SQL = f"WITH {q.VOCAB} SELECT term_id, term, tf, df FROM vocab"
+TERM_COUNTS_SQL = f"WITH {q.VOCAB} SELECT doc_id, term_id, tf FROM counts"
+IDF_SQL = f"WITH {q.VOCAB} SELECT term_id, term, df, idf FROM vocab"
+TFIDF_SQL = f"WITH {q.VOCAB} SELECT doc_id, term_id, tfidf FROM weights"
+CORPUS_STATS_SQL = f"""WITH {q.VOCAB}
+SELECT (SELECT count(*) FROM d) AS num_docs,
+       CAST((SELECT count(*) FROM vocab) AS INTEGER) AS vocab_size"""
+CORPUS_PREPARE_SQL = f"""WITH {q.CORPUS}
+SELECT doc_id, CAST(n_tokens AS INTEGER) AS n_tokens, array_to_string(tokens, ' ') AS tokens
+FROM d"""
+FEATURE_BUILD_SQL = f"WITH {q.VOCAB} SELECT term_id, term, tf, df, idf FROM vocab"
+MAX_DF_CANDIDATES_SQL = f"""WITH {q.CORPUS},
+occ AS (SELECT DISTINCT doc_id, unnest(tokens) AS term FROM d),
+nd AS (SELECT count(*) AS n FROM d)
+SELECT term, count(*) AS df, count(*) / any_value(nd.n) AS share
+FROM occ, nd GROUP BY term HAVING count(*) > 0.85 * any_value(nd.n)"""
+DOCS_WITHOUT_TERMS_SQL = f"""WITH {q.VOCAB}
+SELECT doc_id, CAST(n_tokens AS INTEGER) AS n_tokens FROM d
+WHERE doc_id NOT IN (SELECT doc_id FROM counts)"""
+TOP_TERMS_BY_SITE_SQL = f"""WITH {q.CORPUS},
+occ AS (SELECT DISTINCT site_id, doc_id, unnest(tokens) AS term FROM d),
+per AS (SELECT site_id, term, count(*) AS df FROM occ GROUP BY site_id, term),
+r AS (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY df DESC, term) AS rank
+      FROM per)
+SELECT site_id, CAST(rank AS INTEGER) AS rank, term, df FROM r WHERE rank <= 10"""
+DOC_KEYWORDS_SQL = f"""WITH {q.VOCAB},
+r AS (SELECT w.doc_id, v.term, w.tfidf,
+             row_number() OVER (PARTITION BY w.doc_id ORDER BY w.tfidf DESC, w.term_id) AS rank
+      FROM weights w JOIN vocab v ON w.term_id = v.term_id WHERE w.tfidf > 0)
+SELECT doc_id, CAST(rank AS INTEGER) AS rank, term, tfidf FROM r WHERE rank <= 5"""
+VOCABULARY_BY_LANG_SQL = f"""WITH {q.CORPUS},
+dl AS (SELECT {q.LANG_KEY} AS lang, doc_id, tokens FROM d),
+occ AS (SELECT lang, doc_id, unnest(tokens) AS term FROM dl WHERE lang IS NOT NULL),
+stats AS (SELECT lang, term, count(*) AS tf, count(DISTINCT doc_id) AS df
+          FROM occ GROUP BY lang, term HAVING count(DISTINCT doc_id) >= 5),
+r AS (SELECT *, row_number() OVER (PARTITION BY lang ORDER BY tf DESC, term) AS rn FROM stats)
+SELECT lang, CAST(rn - 1 AS INTEGER) AS term_id, term, tf, df FROM r WHERE rn <= 25000"""

@@ -13,6 +13,7 @@ from topicloom.config import BASELINE
 from topicloom.functions import text as tx
 from topicloom.operators import corpus as cp
 from topicloom.operators.tokens import prepare_corpus, revision_tokens
+from topicloom.plans import sql_fragments as q
 from topicloom.sources import stopwords as sw
 from topicloom.sources import tables
 
@@ -191,3 +192,99 @@ def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return q.select(F.posexplode("v").alias("i", "n_chars")).select(
         F.element_at(F.array(*[F.lit(p) for p in QUANTILE_PROBS]), F.col("i") + 1).alias("q"),
         F.col("n_chars").cast("long"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each job returns; tests compare.
+
+
+def _step_sql(upto: int) -> str:
+    return f"WITH {q.REVS} SELECT doc_id, {q.clean('text', upto)} AS text FROM revs"
+
+
+TEXT_NULL_GUARD_SQL = _step_sql(1)
+TEXT_LOWERCASE_SQL = _step_sql(2)
+TEXT_STRIP_URLS_SQL = _step_sql(3)
+TEXT_STRIP_TAGS_SQL = _step_sql(4)
+TEXT_BLANK_PUNCTUATION_SQL = _step_sql(5)
+TEXT_STRIP_DIGITS_SQL = _step_sql(6)
+TEXT_SQUEEZE_SPACES_SQL = _step_sql(7)
+
+TEXT_SPLIT_SQL = f"""WITH {q.REVS}
+SELECT doc_id, w AS words, CAST(len(w) AS INTEGER) AS n_words
+FROM (SELECT doc_id, {q.words('text')} AS w FROM revs)"""
+
+FILTER_TOKEN_LENGTH_SQL = f"""WITH {q.REVS}
+SELECT doc_id, list_filter({q.words('text')}, lambda x: length(x) BETWEEN 3 AND 20) AS words
+FROM revs"""
+
+REMOVE_STOPWORDS_SQL = f"""WITH {q.REVS}, {q.STOP}
+SELECT doc_id, list_filter({q.words('r.text')}, lambda x: NOT list_contains(sw.words, x))
+       AS words
+FROM revs r, sw"""
+
+TOKENIZE_SQL = f"""WITH {q.REVS}, {q.STOP}
+SELECT doc_id, array_to_string(t, ' ') AS tokens, CAST(len(t) AS INTEGER) AS n_tokens
+FROM (SELECT doc_id, {q.tokens('r.text')} AS t FROM revs r, sw)"""
+
+FILTER_TEXT_LENGTH_SQL = f"""WITH {q.REVS}
+SELECT doc_id, CAST(length(text) AS INTEGER) AS n_chars FROM revs
+WHERE text IS NOT NULL AND length(text) BETWEEN 100 AND 50000"""
+
+FILTER_MIN_TOKENS_SQL = f"""WITH {q.CORPUS}
+SELECT doc_id, CAST(n_tokens AS INTEGER) AS n_tokens FROM d"""
+
+STOPWORD_UNION_SQL = """SELECT word, string_agg(DISTINCT list_name, ',' ORDER BY list_name) AS lists
+FROM stopword_lists GROUP BY word"""
+
+RETENTION_REPORT_SQL = """SELECT total, kept, total - kept AS dropped,
+       CASE WHEN total = 0 THEN 0.0 ELSE 100.0 * kept / total END AS pct_kept
+FROM (SELECT count(*) AS total,
+             count(*) FILTER (WHERE text IS NOT NULL AND length(text) BETWEEN 100 AND 50000)
+             AS kept
+      FROM articles)"""
+
+RETENTION_BY_SITE_SQL = """WITH per AS (
+  SELECT site_id, count(*) AS total,
+         count(*) FILTER (WHERE text IS NOT NULL AND length(text) BETWEEN 100 AND 50000)
+         AS kept
+  FROM articles GROUP BY site_id)
+SELECT s.site_id, s.host, CAST(coalesce(total, 0) AS BIGINT) AS total,
+       CAST(coalesce(kept, 0) AS BIGINT) AS kept,
+       CAST(coalesce(total, 0) - coalesce(kept, 0) AS BIGINT) AS dropped,
+       CASE WHEN coalesce(total, 0) = 0 THEN 0.0 ELSE 100.0 * kept / total END AS pct_kept
+FROM sites s LEFT JOIN per p ON s.site_id = p.site_id"""
+
+DOC_LENGTH_HISTOGRAM_SQL = f"""WITH {q.REVS},
+b AS (
+  SELECT CASE WHEN text IS NULL THEN 'null'
+              WHEN length(text) = 0 THEN '0'
+              WHEN length(text) <= 99 THEN '1-99'
+              WHEN length(text) <= 999 THEN '100-999'
+              WHEN length(text) <= 9999 THEN '1000-9999'
+              WHEN length(text) <= 50000 THEN '10000-50000'
+              ELSE '>50000' END AS bucket
+  FROM revs),
+names AS (SELECT unnest(['null', '0', '1-99', '100-999', '1000-9999', '10000-50000',
+                         '>50000']) AS bucket),
+c AS (SELECT n.bucket, CAST(count(b.bucket) AS BIGINT) AS n_docs
+      FROM names n LEFT JOIN b ON n.bucket = b.bucket GROUP BY n.bucket)
+SELECT bucket, n_docs,
+       CASE WHEN sum(n_docs) OVER () = 0 THEN 0.0
+            ELSE n_docs / sum(n_docs) OVER () END AS share
+FROM c"""
+
+TOKEN_STATS_BY_LANG_SQL = f"""WITH {q.CORPUS}
+SELECT {q.LANG_KEY} AS lang, count(*) AS n_docs, CAST(sum(n_tokens) AS BIGINT) AS n_tokens,
+       sum(n_tokens) / count(*) AS avg_tokens
+FROM d GROUP BY 1"""
+
+STOPWORD_SHARE_BY_LANG_SQL = f"""WITH {q.REVS}, {q.STOP},
+w AS (SELECT {q.LANG_KEY} AS lang, {q.words('r.text')} AS w, sw.words AS s
+      FROM revs r, sw
+      WHERE r.text IS NOT NULL AND length(r.text) BETWEEN 100 AND 50000),
+per AS (SELECT lang, len(w) AS nw, len(list_filter(w, lambda x: list_contains(s, x))) AS ns
+        FROM w)
+SELECT lang, CAST(sum(nw) AS BIGINT) AS n_words, CAST(sum(ns) AS BIGINT) AS n_stop,
+       CASE WHEN sum(nw) = 0 THEN 0.0 ELSE sum(ns) / sum(nw) END AS share
+FROM per GROUP BY lang"""

@@ -130,10 +130,11 @@ def tokens(text: Column | str, stopwords: Iterable[str],
 def text_length_ok(text: Column | str, lo: int, hi: int) -> Column:
     """Raw text is non-null and lo..hi code points long, both inclusive.
 
-    Always true or false, never null, so it can be counted directly.
+    Null for null text, which filters and ``count_if`` treat as false; kept
+    as a plain conjunction so Catalyst derives ``IsNotNull`` for the scan.
     """
     t = _col(text)
-    return F.coalesce(t.isNotNull() & F.length(t).between(lo, hi), F.lit(False))
+    return t.isNotNull() & F.length(t).between(lo, hi)
 
 
 def lang_key(lang: Column | str) -> Column:

@@ -13,14 +13,17 @@ MERGED_COLUMNS = ["article_id", "revision_id", "site_id", "title", "text", "lang
                   "category", "updated_at"]
 
 
-def distinct_revisions(articles: DataFrame, key: str = "revision_id") -> DataFrame:
-    """One row per revision key; repeated fetches of a revision are identical rows.
-
-    Deduplication is a hash aggregate with a map-side partial step, so even
-    a revision copied into a third of all rows leaves each map task as a
-    single row and never piles up in one reducer.
+def distinct_revisions(articles: DataFrame) -> DataFrame:
+    """One row per revision; repeated fetches of a revision are identical rows.
+
+    Because copies are identical, a plain ``distinct`` over the projected
+    columns removes them. It runs as a hash aggregate with a map-side
+    partial step (no sort of the text, unlike a keyed ``dropDuplicates``
+    over string columns), so even a revision copied into a third of all
+    rows leaves each map task as one row and never piles up in one reducer.
+    Project only the needed columns first: they are what gets shuffled.
     """
-    return articles.dropDuplicates([key])
+    return articles.distinct()
 
 
 def length_filter(df: DataFrame, lo: int, hi: int, text_col: str = "text") -> DataFrame:

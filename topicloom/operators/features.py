@@ -33,15 +33,21 @@ def term_stats(corpus: DataFrame, doc_col: str = "doc_id",
                tokens_col: str = "tokens") -> DataFrame:
     """(term, tf, df): occurrences and documents per term, every term kept.
 
-    The (doc, term) count is resolved inside the task holding the document
-    (map-side partial aggregate), so the shuffle carries distinct pairs
-    only; the per-term totals are combined map-side again before the
-    shuffle on term, which keeps a very common term from overloading a task.
+    Each document emits every token once with weight (1, 0) and each of
+    its distinct tokens once more with weight (0, 1); one aggregation on
+    term sums both. Nothing is shuffled by (document, term), and the sums
+    are combined map-side first, so even a term in every document costs
+    one row per map task in the shuffle.
     """
-    per_doc = (corpus.select(doc_col, F.explode(tokens_col).alias("term"))
-               .groupBy(doc_col, "term").agg(F.count(F.lit(1)).alias("n")))
-    return per_doc.groupBy("term").agg(F.sum("n").alias("tf"),
-                                       F.count(F.lit(1)).alias("df"))
+    t = F.col(tokens_col)
+    marks = F.concat(
+        F.transform(t, lambda w: F.struct(w.alias("term"), F.lit(1).alias("o"),
+                                          F.lit(0).alias("d"))),
+        F.transform(F.array_distinct(t), lambda w: F.struct(
+            w.alias("term"), F.lit(0).alias("o"), F.lit(1).alias("d"))))
+    rows = corpus.select(F.inline(marks))
+    return rows.groupBy("term").agg(F.sum("o").cast("long").alias("tf"),
+                                    F.sum("d").cast("long").alias("df"))
 
 
 def select_vocabulary(stats: DataFrame, min_df: int, cap: int,

@@ -23,31 +23,30 @@ def revision_tokens(articles: DataFrame, stopwords: Sequence[str],
                     keep: Sequence[str] = (), lo: int = tx.MIN_TOKEN_LENGTH,
                     hi: int = tx.MAX_TOKEN_LENGTH) -> DataFrame:
     """Every distinct revision with ``doc_id``, ``tokens`` and ``n_tokens``, no filter."""
-    docs = distinct_revisions(articles.select("revision_id", "text", *keep))
     toks = tx.tokens("text", stopwords, lo, hi)
-    return (docs.select(F.col("revision_id").alias("doc_id"), *keep, toks.alias("tokens"))
-            .withColumn("n_tokens", F.size("tokens")))
+    docs = articles.select(F.col("revision_id").alias("doc_id"), *keep, toks.alias("tokens"))
+    return distinct_revisions(docs).withColumn("n_tokens", F.size("tokens"))
 
 
 def prepare_corpus(articles: DataFrame, stopwords: Sequence[str], cfg: RunConfig,
                    keep: Sequence[str] = ()) -> DataFrame:
     """The modelled corpus D: ``doc_id``, ``tokens``, ``n_tokens`` and ``keep`` columns.
 
-    Length filter first (it commutes with deduplication because repeated
-    rows are identical, and it prunes rows before the shuffle), then one
-    row per revision, then the cleaner and the minimum-token rule. The
-    token count is taken before any vocabulary pruning.
+    Every step before the deduplication is row-local and commutes with it
+    (repeated rows are identical): the length filter (pushed to the scan as
+    far as Parquet allows), the cleaner and the minimum-token rule. So the
+    one shuffle that removes copies carries token arrays of kept documents,
+    not raw text. The token count is taken before any vocabulary pruning.
     """
     src = articles
     if cfg.site_ids is not None:
         src = src.where(F.col("site_id").isin(list(cfg.site_ids)))
     src = length_filter(src.select("revision_id", "text", *keep),
                         cfg.min_text_length, cfg.max_text_length)
-    docs = distinct_revisions(src)
     toks = tx.tokens("text", stopwords, cfg.min_token_length, cfg.max_token_length)
-    return (docs.select(F.col("revision_id").alias("doc_id"), *keep, toks.alias("tokens"))
-            .withColumn("n_tokens", F.size("tokens"))
-            .where(F.col("n_tokens") >= cfg.min_tokens))
+    docs = (src.select(F.col("revision_id").alias("doc_id"), *keep, toks.alias("tokens"))
+            .where(F.size("tokens") >= cfg.min_tokens))
+    return distinct_revisions(docs).withColumn("n_tokens", F.size("tokens"))
 
 
 def joined_tokens(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:

@@ -18,10 +18,14 @@ from topicloom.sources import stopwords as sw
 from topicloom.sources import tables
 
 
-def _revisions(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """Distinct revisions as (doc_id, text, cols...)."""
-    arts = tables.articles(spark, data_dir).select("revision_id", "text", *cols)
-    return cp.distinct_revisions(arts).withColumnRenamed("revision_id", "doc_id")
+def _revisions(spark: SparkSession, data_dir: str, *exprs: Column | str) -> DataFrame:
+    """One row per revision: (doc_id, exprs...).
+
+    The expressions are evaluated per row before copies are removed, so the
+    deduplicating shuffle carries their (usually small) results.
+    """
+    arts = tables.articles(spark, data_dir)
+    return cp.distinct_revisions(arts.select(F.col("revision_id").alias("doc_id"), *exprs))
 
 
 def _steps(text: Column | str, upto: int) -> Column:
@@ -36,7 +40,7 @@ def _steps(text: Column | str, upto: int) -> Column:
 
 def _step_job(upto: int):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return _revisions(spark, data_dir).select("doc_id", _steps("text", upto).alias("text"))
+        return _revisions(spark, data_dir, _steps("text", upto).alias("text"))
     return job
 
 
@@ -59,21 +63,18 @@ text_squeeze_spaces.__doc__ = "Blank runs collapsed to one space and trimmed."
 def text_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned text split into words; '' gives an empty array."""
     w = tx.split_words(_steps("text", 7))
-    return (_revisions(spark, data_dir).select("doc_id", w.alias("words"))
-            .withColumn("n_words", F.size("words")))
+    return _revisions(spark, data_dir, w.alias("words")).withColumn("n_words", F.size("words"))
 
 
 def filter_token_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of 3 to 20 code points, no stopword removal."""
-    return _revisions(spark, data_dir).select(
-        "doc_id", tx.length_between(tx.words("text")).alias("words"))
+    return _revisions(spark, data_dir, tx.length_between(tx.words("text")).alias("words"))
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that are not stopwords, no length filter; order and repeats kept."""
     words = sw.stopword_set(tables.stopword_lists(spark, data_dir))
-    return _revisions(spark, data_dir).select(
-        "doc_id", tx.drop_words(tx.words("text"), words).alias("words"))
+    return _revisions(spark, data_dir, tx.drop_words(tx.words("text"), words).alias("words"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +86,10 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_text_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct revisions whose raw text is 100 to 50,000 code points long."""
-    arts = tables.articles(spark, data_dir).select("revision_id", "text")
-    kept = cp.distinct_revisions(
-        cp.length_filter(arts, BASELINE.min_text_length, BASELINE.max_text_length))
-    return kept.select(F.col("revision_id").alias("doc_id"),
-                       F.length("text").cast("int").alias("n_chars"))
+    arts = cp.length_filter(tables.articles(spark, data_dir), BASELINE.min_text_length,
+                            BASELINE.max_text_length)
+    return cp.distinct_revisions(arts.select(F.col("revision_id").alias("doc_id"),
+                                             F.length("text").cast("int").alias("n_chars")))
 
 
 def filter_min_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +136,8 @@ def doc_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, lo, hi in LENGTH_BUCKETS:
         bucket = bucket.when(n.between(lo, hi), F.lit(name))
     bucket = bucket.otherwise(F.lit(">50000"))
-    docs = _revisions(spark, data_dir)
-    counts = docs.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n_docs"))
+    docs = _revisions(spark, data_dir, bucket.alias("bucket"))
+    counts = docs.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_docs"))
     names = ["null"] + [b[0] for b in LENGTH_BUCKETS] + [">50000"]
     all_b = spark.createDataFrame([(b,) for b in names], "bucket string")
     j = all_b.join(counts, "bucket", "left").select(
@@ -165,12 +165,13 @@ def token_stats_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
 def stopword_share_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of cleaned words that are stopwords, per language, over length-kept docs."""
     words = sw.stopword_set(tables.stopword_lists(spark, data_dir))
-    arts = tables.articles(spark, data_dir).select("revision_id", "text", "lang")
-    docs = cp.distinct_revisions(
-        cp.length_filter(arts, BASELINE.min_text_length, BASELINE.max_text_length))
-    w = docs.select(tx.lang_key("lang").alias("lang"), tx.words("text").alias("w"))
-    n_stop = F.size(F.filter("w", lambda x: x.isin(words))) if words else F.lit(0)
-    per = w.select("lang", F.size("w").alias("nw"), n_stop.alias("ns"))
+    arts = cp.length_filter(tables.articles(spark, data_dir), BASELINE.min_text_length,
+                            BASELINE.max_text_length)
+    w = tx.words("text")
+    n_stop = F.size(F.filter(w, lambda x: x.isin(words))) if words else F.lit(0)
+    per = cp.distinct_revisions(arts.select(
+        "revision_id", tx.lang_key("lang").alias("lang"), F.size(w).alias("nw"),
+        n_stop.alias("ns")))
     g = per.groupBy("lang").agg(F.sum("nw").cast("long").alias("n_words"),
                                 F.sum("ns").cast("long").alias("n_stop"))
     return g.withColumn("share", F.coalesce(
@@ -187,8 +188,9 @@ def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     ``percentile_approx`` keeps a bounded summary per task and merges them,
     so its memory does not grow with the corpus.
     """
-    docs = _revisions(spark, data_dir).where(F.col("text").isNotNull())
-    q = docs.agg(F.percentile_approx(F.length("text"), QUANTILE_PROBS, 20000).alias("v"))
+    arts = tables.articles(spark, data_dir).where(F.col("text").isNotNull())
+    docs = cp.distinct_revisions(arts.select("revision_id", F.length("text").alias("n")))
+    q = docs.agg(F.percentile_approx("n", QUANTILE_PROBS, 20000).alias("v"))
     return q.select(F.posexplode("v").alias("i", "n_chars")).select(
         F.element_at(F.array(*[F.lit(p) for p in QUANTILE_PROBS]), F.col("i") + 1).alias("q"),
         F.col("n_chars").cast("long"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from topicloom.config import RunConfig
 from topicloom.functions import text as tx
 from topicloom.operators.corpus import distinct_revisions, length_filter
+from topicloom.session import spread
 
 
 def tokenize(df: DataFrame, stopwords: Sequence[str], text_col: str = "text",
@@ -24,7 +25,8 @@ def revision_tokens(articles: DataFrame, stopwords: Sequence[str],
                     hi: int = tx.MAX_TOKEN_LENGTH) -> DataFrame:
     """Every distinct revision with ``doc_id``, ``tokens`` and ``n_tokens``, no filter."""
     toks = tx.tokens("text", stopwords, lo, hi)
-    docs = articles.select(F.col("revision_id").alias("doc_id"), *keep, toks.alias("tokens"))
+    src = spread(articles.select("revision_id", "text", *keep))
+    docs = src.select(F.col("revision_id").alias("doc_id"), *keep, toks.alias("tokens"))
     return distinct_revisions(docs).withColumn("n_tokens", F.size("tokens"))
 
 
@@ -41,8 +43,8 @@ def prepare_corpus(articles: DataFrame, stopwords: Sequence[str], cfg: RunConfig
     src = articles
     if cfg.site_ids is not None:
         src = src.where(F.col("site_id").isin(list(cfg.site_ids)))
-    src = length_filter(src.select("revision_id", "text", *keep),
-                        cfg.min_text_length, cfg.max_text_length)
+    src = spread(length_filter(src.select("revision_id", "text", *keep),
+                               cfg.min_text_length, cfg.max_text_length))
     toks = tx.tokens("text", stopwords, cfg.min_token_length, cfg.max_token_length)
     docs = (src.select(F.col("revision_id").alias("doc_id"), *keep, toks.alias("tokens"))
             .where(F.size("tokens") >= cfg.min_tokens))

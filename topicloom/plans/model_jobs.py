@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from topicloom.config import BASELINE
 from topicloom.operators import lda
-from topicloom.plans.topic_run import (baseline_run, publish_version, run_topics,
-                                       save_run, saved_model)
+from topicloom.plans.topic_run import baseline_run, publish_version, save_run, saved_model
 from topicloom.session import new_dir
 from topicloom.sinks import reports as rp
 from topicloom.sources import tables
@@ -22,17 +21,22 @@ def topic_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = new_dir(spark, "topic-run")
     cfg = BASELINE.with_paths(f"{data_dir}/articles.parquet", out)
-    run = run_topics(tables.articles(spark, data_dir),
-                     tables.stopword_lists(spark, data_dir), cfg)
+    run = baseline_run(spark, data_dir, cfg)
     ranked = run.ranked_terms().persist()
     rp.save_stages(run.stages(), f"{out}/lda_model")
     rp.write_vocabulary_json(run.features.vocab, f"{out}/vocabulary.json")
-    rp.write_topics_json(ranked, run_metadata(run), f"{out}/topics.json")
+    rp.write_topics_json(ranked, run_metadata_for(run, cfg), f"{out}/topics.json")
     rp.write_topics_csv(ranked, f"{out}/topics.csv")
-    rp.write_metrics_json(run.metrics(spark), f"{out}/metrics.json")
+    record = run.metrics(spark).withColumn("config", _config_col(cfg))
+    rp.write_metrics_json(record, f"{out}/metrics.json")
     return ranked
 
 
+def _config_col(cfg):
+    return F.struct(*[F.lit(v).cast(rp.CONFIG_TYPE[k].dataType).alias(k)
+                      for k, v in cfg.record().items()])
+
+
 def run_metadata(run) -> dict:
     """Metadata block of the topics report."""
     return {
@@ -46,6 +50,12 @@ def run_metadata(run) -> dict:
     }
 
 
+def run_metadata_for(run, cfg) -> dict:
+    meta = run_metadata(run)
+    meta["config"] = cfg.record()
+    return meta
+
+
 def topic_model_fit_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the baseline model, save its stages, vocabulary and metrics; one metrics row."""
     run = baseline_run(spark, data_dir)
@@ -127,8 +137,7 @@ def metrics_json(spark: SparkSession, data_dir: str) -> DataFrame:
     run = baseline_run(spark, data_dir)
     out = new_dir(spark, "metrics")
     cfg = BASELINE.with_paths(f"{data_dir}/articles.parquet", out)
-    rec = run.metrics(spark).withColumn("config", F.struct(*[
-        F.lit(v).cast(rp.CONFIG_TYPE[k].dataType).alias(k) for k, v in cfg.record().items()]))
+    rec = run.metrics(spark).withColumn("config", _config_col(cfg))
     rp.write_metrics_json(rec, out)
     return rp.read_metrics_json(spark, out)
 

@@ -14,6 +14,7 @@ from topicloom.functions import text as tx
 from topicloom.operators import corpus as cp
 from topicloom.operators.tokens import prepare_corpus, revision_tokens
 from topicloom.plans import sql_fragments as q
+from topicloom.session import spread
 from topicloom.sources import stopwords as sw
 from topicloom.sources import tables
 
@@ -24,7 +25,7 @@ def _revisions(spark: SparkSession, data_dir: str, *exprs: Column | str) -> Data
     The expressions are evaluated per row before copies are removed, so the
     deduplicating shuffle carries their (usually small) results.
     """
-    arts = tables.articles(spark, data_dir)
+    arts = spread(tables.articles(spark, data_dir).select("revision_id", "text"))
     return cp.distinct_revisions(arts.select(F.col("revision_id").alias("doc_id"), *exprs))
 
 
@@ -165,8 +166,8 @@ def token_stats_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
 def stopword_share_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of cleaned words that are stopwords, per language, over length-kept docs."""
     words = sw.stopword_set(tables.stopword_lists(spark, data_dir))
-    arts = cp.length_filter(tables.articles(spark, data_dir), BASELINE.min_text_length,
-                            BASELINE.max_text_length)
+    arts = spread(cp.length_filter(tables.articles(spark, data_dir).select(
+        "revision_id", "text", "lang"), BASELINE.min_text_length, BASELINE.max_text_length))
     w = tx.words("text")
     n_stop = F.size(F.filter(w, lambda x: x.isin(words))) if words else F.lit(0)
     per = cp.distinct_revisions(arts.select(

@@ -6,7 +6,7 @@ and can save its stages (count, IDF, LDA) as one reusable model folder.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Optional, Sequence
 
 from pyspark import StorageLevel
@@ -116,12 +116,18 @@ _RUNS: dict[tuple[str, str], TopicRun] = {}
 BASELINE_KEEP = ("site_id", "lang", "revised_at")
 
 
-def baseline_run(spark: SparkSession, data_dir: str) -> TopicRun:
+def baseline_run(spark: SparkSession, data_dir: str, cfg: RunConfig = BASELINE) -> TopicRun:
+    """The baseline run of a folder, fitted once per application and then reused.
+
+    ``cfg`` may differ from the baseline only in its recorded paths.
+    """
+    if replace(cfg, hdfs_path="", output_dir="") != BASELINE:
+        raise ValueError("baseline_run only takes the baseline settings")
     key = (spark.sparkContext.applicationId, data_key(data_dir))
     run = _RUNS.get(key)
     if run is None or run.corpus.sparkSession is not spark:
         run = run_topics(tables.articles(spark, data_dir),
-                         tables.stopword_lists(spark, data_dir), BASELINE, BASELINE_KEEP)
+                         tables.stopword_lists(spark, data_dir), cfg, BASELINE_KEEP)
         _RUNS[key] = run
     return run
 

@@ -91,3 +91,17 @@ def read_marker(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
     return bytes(buf).decode("utf-8")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks before CPU-heavy row work.
+
+    A Parquet file with few row groups scans in few tasks; the text cleaner
+    would then run on one core. Only such under-partitioned inputs are
+    round-robin repartitioned; a large input (many files or row groups) is
+    returned unchanged, so no shuffle is added at scale.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df

@@ -90,3 +90,42 @@ def test_refit_on_same_layout_is_identical(spark, run):
 def test_saved_stages_score_identically(spark):
     rows = model_jobs.model_roundtrip(spark, sf_dir("sf0.01")).collect()
     assert rows and all(r.same for r in rows)
+
+
+def test_incremental_update_moves_mass_to_new_words(spark, tmp_path):
+    import numpy as np
+    from pyspark.ml.clustering import LocalLDAModel
+
+    from topicloom.operators import lda_update as up
+
+    rng = random.Random(3)
+    groups = [[_word(rng) for _ in range(20)] for _ in range(2)]
+    rows = [(g * 1000 + i, [rng.choice(groups[g]) for _ in range(30)])
+            for g in range(2) for i in range(60)]
+    corpus = spark.createDataFrame(rows, "doc_id long, tokens array<string>")
+    cfg = RunConfig(num_topics=2, max_iterations=20, min_df=1, min_tokens=0,
+                    subsampling_rate=1.0, learning_offset=16.0, seed=2)
+    run = run_on_corpus(corpus, cfg, 0, evaluate=False)
+    path = str(tmp_path / "lda")
+    run.model.write().overwrite().save(path)
+    data = spark.read.parquet(f"{path}/data").first()
+    ids = {t: i for i, t in enumerate(run.features.terms)}
+    new = spark.createDataFrame(
+        [(9000 + i, [ids[w] for w in groups[0][:5]], [3.0] * 5) for i in range(20)],
+        "doc_id long, term_ids array<int>, counts array<double>")
+    lam0 = run.model.topicsMatrix().toArray().T
+    same, n0 = up.update_model(spark, run.model, new.limit(0), 120, 20,
+                               float(data["topicConcentration"]), float(data["gammaShape"]))
+    assert n0 == 0 and np.array_equal(same, lam0)
+    lam, n = up.update_model(spark, run.model, new, 140, 20,
+                             float(data["topicConcentration"]), float(data["gammaShape"]))
+    assert n == 20
+    hot = [ids[w] for w in groups[0][:5]]
+    topic = int(np.argmax(lam0[:, hot].sum(axis=1)))
+    share0 = lam0[topic, hot].sum() / lam0[topic].sum()
+    share1 = lam[topic, hot].sum() / lam[topic].sum()
+    assert share1 > share0
+    up.save_updated(spark, path, str(tmp_path / "updated"), lam)
+    loaded = LocalLDAModel.load(str(tmp_path / "updated"))
+    assert np.allclose(loaded.topicsMatrix().toArray().T, lam)
+    run.release()

@@ -14,13 +14,27 @@ from pyspark.sql import functions as F
 from topicloom.functions.topics import dominant_topic
 
 
+# Above this many rows per group, top-n first runs per (group, salt) bucket.
+SALTED_TOP_N = 1000
+TOP_N_SALT_BUCKETS = 32
+
+
 def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     """First ``n`` rows per group by ``order`` with a 1-based ``rank``.
 
     ``row_number() <= n`` is planned with a partial group limit before the
     shuffle, so every map task forwards at most ``n`` rows per group and a
-    group holding a third of the rows never reaches one task whole.
+    group holding a third of the rows never reaches one task whole. For a
+    large ``n`` the rows are first cut to ``n`` per (group, salt) bucket, so
+    the last step of a hot group sorts at most ``n`` x buckets rows. The
+    salt is a hash of the whole row, and the result is exact: the top ``n``
+    of a group are among the top ``n`` of its buckets.
     """
+    if n > SALTED_TOP_N:
+        salt = F.pmod(F.xxhash64(*df.columns), F.lit(TOP_N_SALT_BUCKETS))
+        ws = Window.partitionBy(*group, "_salt").orderBy(*order)
+        df = (df.withColumn("_salt", salt).withColumn("_r", F.row_number().over(ws))
+              .where(F.col("_r") <= n).drop("_salt", "_r"))
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .withColumn("rank", F.col("rank").cast("int")))

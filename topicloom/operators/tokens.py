@@ -13,6 +13,17 @@ from topicloom.operators.corpus import distinct_revisions, length_filter
 from topicloom.session import spread
 
 
+def with_tokens(df: DataFrame, cols: Sequence, tokens_expr, out_col: str = "tokens") -> DataFrame:
+    """Select ``cols`` plus a token column computed exactly once per row.
+
+    A filter on a projected column is pushed below the projection with the
+    expression copied into it, which would run the whole cleaner twice per
+    row. The tokens are therefore produced by a one-element ``explode``:
+    predicates on a generated column stay above the generator.
+    """
+    return df.select(*cols, F.explode(F.array(tokens_expr)).alias(out_col))
+
+
 def tokenize(df: DataFrame, stopwords: Sequence[str], text_col: str = "text",
              out_col: str = "tokens", lo: int = tx.MIN_TOKEN_LENGTH,
              hi: int = tx.MAX_TOKEN_LENGTH) -> DataFrame:
@@ -46,7 +57,7 @@ def prepare_corpus(articles: DataFrame, stopwords: Sequence[str], cfg: RunConfig
     src = spread(length_filter(src.select("revision_id", "text", *keep),
                                cfg.min_text_length, cfg.max_text_length))
     toks = tx.tokens("text", stopwords, cfg.min_token_length, cfg.max_token_length)
-    docs = (src.select(F.col("revision_id").alias("doc_id"), *keep, toks.alias("tokens"))
+    docs = (with_tokens(src, [F.col("revision_id").alias("doc_id"), *keep], toks)
             .where(F.size("tokens") >= cfg.min_tokens))
     return distinct_revisions(docs).withColumn("n_tokens", F.size("tokens"))
 

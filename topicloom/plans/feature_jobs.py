@@ -106,7 +106,10 @@ def max_df_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def docs_without_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept documents none of whose tokens is a vocabulary term."""
     corpus, feats = _features(spark, data_dir)
-    hits = ft.term_counts(corpus, feats.vocab, feats.size).select("doc_id").distinct()
+    terms = feats.vocab.select("term")
+    terms = F.broadcast(terms) if feats.size <= ft.MAX_BROADCAST_TERMS else terms
+    hits = (corpus.select("doc_id", F.explode(F.array_distinct("tokens")).alias("term"))
+            .join(terms, "term", "left_semi").select("doc_id").distinct())
     return corpus.join(hits, "doc_id", "left_anti").select(
         "doc_id", F.col("n_tokens").cast("int"))
 

@@ -22,6 +22,7 @@ from topicloom.functions import text as tx
 from topicloom.operators import corpus as cp
 from topicloom.operators import features as ft
 from topicloom.operators import lda
+from topicloom.operators.tokens import with_tokens
 from topicloom.sources.tables import ARTICLES_SCHEMA, EDITS_SCHEMA
 from topicloom.streaming import versioned
 
@@ -58,7 +59,7 @@ def tokenized_articles(arts: DataFrame, stopwords: Sequence[str],
                             cfg.min_text_length, cfg.max_text_length)
     docs = kept.dropDuplicates(["revision_id"])
     toks = tx.tokens("text", stopwords, cfg.min_token_length, cfg.max_token_length)
-    return (docs.select(F.col("revision_id").alias("doc_id"), toks.alias("tokens"))
+    return (with_tokens(docs, [F.col("revision_id").alias("doc_id")], toks)
             .withColumn("n_tokens", F.size("tokens"))
             .where(F.col("n_tokens") >= cfg.min_tokens))
 

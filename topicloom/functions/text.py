@@ -33,6 +33,10 @@ PUNCT_PATTERN = rf"[^\p{{L}}\p{{N}}_{BLANK_CLASS}]"
 DIGIT_PATTERN = r"\p{Nd}+"
 BLANK_RUN_PATTERN = rf"[{BLANK_CLASS}]+"
 WORD_PATTERN = r"[\p{L}\p{N}_]+"
+NON_WORD_RUN_PATTERN = r"[^\p{L}\p{N}_]+"
+# Tags and digits deleted in one pass: a digit is never '<' or '>', so the
+# tags found are the same as in a tag pass, and every digit outside them goes.
+TAG_OR_DIGITS_PATTERN = rf"{TAG_PATTERN}|{DIGIT_PATTERN}"
 
 # Default token length bounds, in code points, inclusive.
 MIN_TOKEN_LENGTH = 3
@@ -88,16 +92,22 @@ def clean_text(text: Column | str) -> Column:
     return squeeze_blanks(t)
 
 
-def words(text: Column | str) -> Column:
-    """All words of the cleaned text, in order, with repeats.
+def _pieces(text: Column | str) -> Column:
+    """Split of the text at non-word runs after links, tags and digits are deleted.
 
-    Fused form of steps 1 to 8: after links, tags and digits are deleted,
-    the words are exactly the maximal runs of word characters, so the
-    punctuation, squeeze and split steps collapse into one extraction.
+    Fused form of steps 1 to 8: once links, tags and digits are gone, the
+    words are exactly the maximal runs of word characters, so punctuation
+    blanking, squeezing and splitting collapse into one split. Pieces may
+    include '' at either end.
     """
-    t = lowercase(null_guard(text))
-    t = strip_digits(strip_tags(strip_links(t)))
-    return F.regexp_extract_all(t, F.lit(f"({WORD_PATTERN})"), 1)
+    t = strip_links(lowercase(null_guard(text)))
+    t = F.regexp_replace(t, TAG_OR_DIGITS_PATTERN, "")
+    return F.split(t, NON_WORD_RUN_PATTERN)
+
+
+def words(text: Column | str) -> Column:
+    """All words of the cleaned text, in order, with repeats."""
+    return F.filter(_pieces(text), lambda w: w != "")
 
 
 def length_between(words_col: Column | str, lo: int = MIN_TOKEN_LENGTH,
@@ -122,9 +132,10 @@ def tokens(text: Column | str, stopwords: Iterable[str],
            lo: int = MIN_TOKEN_LENGTH, hi: int = MAX_TOKEN_LENGTH) -> Column:
     """Full cleaner: the ordered token list of a raw text."""
     sw = sorted(set(stopwords))
+    lo = max(lo, 1)
     keep = (lambda w: F.length(w).between(lo, hi) & ~w.isin(sw)) if sw else \
         (lambda w: F.length(w).between(lo, hi))
-    return F.filter(words(text), keep)
+    return F.filter(_pieces(text), keep)
 
 
 def text_length_ok(text: Column | str, lo: int, hi: int) -> Column:

@@ -130,8 +130,11 @@ def update_model(spark: SparkSession, model: LocalLDAModel, docs: DataFrame,
 
 
 def save_updated(spark: SparkSession, old_path: str, new_path: str, lam: np.ndarray) -> None:
-    """Write a saved-model folder equal to ``old_path`` except for the topic matrix."""
-    spark.read.text(f"{old_path}/metadata").coalesce(1).write.mode("overwrite").text(
+    """Write a saved-model folder equal to ``old_path`` except for the topic matrix.
+
+    ``new_path`` must not exist yet.
+    """
+    spark.read.text(f"{old_path}/metadata").coalesce(1).write.text(
         f"{new_path}/metadata")
     old = spark.read.parquet(f"{old_path}/data").first()
     k, v = lam.shape
@@ -144,5 +147,5 @@ def save_updated(spark: SparkSession, old_path: str, new_path: str, lam: np.ndar
                            T.StructField("docConcentration", VectorUDT(), False),
                            T.StructField("topicConcentration", T.DoubleType(), False),
                            T.StructField("gammaShape", T.DoubleType(), False)])
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame([row], schema).coalesce(1).write.parquet(
         f"{new_path}/data")

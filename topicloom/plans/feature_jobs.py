@@ -89,7 +89,7 @@ def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ft.term_counts(corpus, feats.vocab, feats.size)
     w = ft.tfidf(counts, feats.vocab, feats.size).join(counts, ["doc_id", "term_id"])
     w.select("doc_id", "term_id", "tf", "tfidf").write.parquet(f"{out}/weights")
-    feats.stages().write().overwrite().save(f"{out}/stages")
+    rp.save_stages(feats.stages(), f"{out}/stages", overwrite=False)
     return feats.vocab.select("term_id", "term", "tf", "df", "idf")
 
 

@@ -18,7 +18,7 @@ from topicloom.config import BASELINE, RunConfig
 from topicloom.operators import features as ft
 from topicloom.operators import lda
 from topicloom.operators.tokens import prepare_corpus
-from topicloom.session import app_dir, data_key, path_exists, read_marker, write_marker
+from topicloom.session import app_dir, data_key, path_exists, write_marker
 from topicloom.sinks import reports as rp
 from topicloom.sources import stopwords as sw
 from topicloom.sources import tables
@@ -139,9 +139,10 @@ def model_home(spark: SparkSession, data_dir: str, name: str = "baseline") -> st
 
 def save_run(spark: SparkSession, run: TopicRun, folder: str) -> None:
     """Save stages, vocabulary and the run record; the marker is written last."""
+    # the folder belongs to this application (see model_home); replacing is safe
     rp.save_stages(run.stages(), f"{folder}/stages")
-    rp.write_vocabulary_json(run.features.vocab, f"{folder}/vocabulary")
-    rp.write_metrics_json(run.metrics(spark), f"{folder}/metrics")
+    rp.write_vocabulary_json(run.features.vocab, f"{folder}/vocabulary", overwrite=True)
+    rp.write_metrics_json(run.metrics(spark), f"{folder}/metrics", overwrite=True)
     write_marker(spark, f"{folder}/_COMPLETE")
 
 
@@ -153,15 +154,33 @@ def saved_model(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def published_versions(spark: SparkSession, home: str) -> list[int]:
+    """Finished model versions under ``home`` (their ``_COMPLETE`` marker exists)."""
+    if not path_exists(spark, home):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(home)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("v") and name[1:].isdigit() and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMPLETE")):
+            out.append(int(name[1:]))
+    return sorted(out)
+
+
 def publish_version(spark: SparkSession, home: str, run: TopicRun) -> str:
-    """Write a run as the next version under ``home``; readers follow ``CURRENT``.
+    """Write a run as the next version under ``home``; readers take the newest finished one.
 
-    The new version is written completely before ``CURRENT`` moves to it,
-    so the previous version stays readable until then.
+    The version counts as published only once its ``_COMPLETE`` marker is
+    written last, so the previous version stays the one read until then.
     """
-    current = f"{home}/CURRENT"
-    n = int(read_marker(spark, current)) + 1 if path_exists(spark, current) else 1
+    done = published_versions(spark, home)
+    n = (done[-1] if done else 0) + 1
     folder = f"{home}/v{n:06d}"
+    while path_exists(spark, folder):
+        n += 1
+        folder = f"{home}/v{n:06d}"
     save_run(spark, run, folder)
-    write_marker(spark, current, str(n))
     return folder

@@ -76,9 +76,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, content: str = "") -> None:
-    """Create a small marker file (overwriting), used to publish a finished folder."""
+    """Create a small marker file that publishes a finished folder; kept if present."""
     fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
+    if fs.exists(jpath):
+        return
+    out = fs.create(jpath, False)
     out.write(bytearray(content.encode("utf-8")))
     out.close()
 

@@ -1,7 +1,9 @@
 """Report files of a topic run, written as Spark output folders.
 
 Each writer also has a reader, so a report can be checked by reading it
-back. All writes let errors propagate: a failed save fails the run.
+back. All writes let errors propagate: a failed save fails the run. A
+writer refuses an existing path unless ``overwrite`` is set; only the model
+folder is replaced by default, as a saved model is meant to be.
 """
 
 from __future__ import annotations
@@ -40,23 +42,28 @@ METRICS_SCHEMA = T.StructType([
 ])
 
 
-def save_stages(stages: PipelineModel, path: str) -> None:
-    """Save count, IDF and LDA stages as one model folder, overwriting."""
-    stages.write().overwrite().save(path)
+def _mode(overwrite: bool) -> str:
+    return "overwrite" if overwrite else "errorifexists"
+
+
+def save_stages(stages: PipelineModel, path: str, overwrite: bool = True) -> None:
+    """Save count, IDF and LDA stages as one model folder (replacing it by default)."""
+    w = stages.write()
+    (w.overwrite() if overwrite else w).save(path)
 
 
 def load_stages(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def write_vocabulary_json(vocab: DataFrame, path: str) -> None:
+def write_vocabulary_json(vocab: DataFrame, path: str, overwrite: bool = False) -> None:
     """One UTF-8 JSON array of terms; the position of a term is its term_id.
 
     The vocabulary is capped, so building the one array is a bounded task.
     """
     arr = vocab.agg(F.sort_array(F.collect_list(F.struct("term_id", "term"))).alias("a"))
     text = arr.select(F.to_json(F.transform("a", lambda x: x["term"])).alias("value"))
-    text.coalesce(1).write.mode("overwrite").text(path)
+    text.coalesce(1).write.mode(_mode(overwrite)).text(path)
 
 
 def read_vocabulary_json(spark: SparkSession, path: str) -> DataFrame:
@@ -91,9 +98,10 @@ def _metadata_col(metadata: dict):
     return F.struct(*fields)
 
 
-def write_topics_json(ranked: DataFrame, metadata: dict, path: str) -> None:
+def write_topics_json(ranked: DataFrame, metadata: dict, path: str,
+                      overwrite: bool = False) -> None:
     """Topics with run metadata as one JSON document."""
-    topics_document(ranked, metadata).coalesce(1).write.mode("overwrite").json(path)
+    topics_document(ranked, metadata).coalesce(1).write.mode(_mode(overwrite)).json(path)
 
 
 def read_topics_json(spark: SparkSession, path: str) -> DataFrame:
@@ -107,11 +115,11 @@ def read_topics_json(spark: SparkSession, path: str) -> DataFrame:
                     F.col("tw.term").alias("term"), F.col("tw.weight").alias("weight"))
 
 
-def write_topics_csv(ranked: DataFrame, path: str) -> None:
+def write_topics_csv(ranked: DataFrame, path: str, overwrite: bool = False) -> None:
     """One CSV file with header topic_id,rank,term,weight, ordered by topic then rank."""
     (ranked.select("topic_id", "rank", "term", "weight").coalesce(1)
      .sortWithinPartitions("topic_id", "rank")
-     .write.mode("overwrite").option("header", True).option("escape", '"')
+     .write.mode(_mode(overwrite)).option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
@@ -132,8 +140,8 @@ def metrics_record(spark: SparkSession, vocab_size: int, num_docs: int, num_topi
     return spark.createDataFrame([row], METRICS_SCHEMA)
 
 
-def write_metrics_json(record: DataFrame, path: str) -> None:
-    record.coalesce(1).write.mode("overwrite").json(path)
+def write_metrics_json(record: DataFrame, path: str, overwrite: bool = False) -> None:
+    record.coalesce(1).write.mode(_mode(overwrite)).json(path)
 
 
 def read_metrics_json(spark: SparkSession, path: str) -> DataFrame:

@@ -87,7 +87,8 @@ def run_retention_daily(spark: SparkSession, source_dir: str, pattern: str, work
 
     def publish(batch: DataFrame, epoch: int) -> None:
         versioned.write_version(
-            batch.withColumn("pct_kept", cp.pct(F.col("kept"), F.col("total"))), table, epoch)
+            batch.withColumn("pct_kept", cp.pct(F.col("kept"), F.col("total"))), table,
+            epoch + 1)
 
     w = agg.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(w, f"{work_dir}/checkpoint", trigger_once)
@@ -103,11 +104,11 @@ def run_term_doc_freq(spark: SparkSession, source_dir: str, pattern: str,
 
     def update(batch: DataFrame, epoch: int) -> None:
         delta = ft.term_stats(batch)
-        prev = versioned.read_before(batch.sparkSession, table, epoch)
+        prev = versioned.read_before(batch.sparkSession, table, epoch + 1)
         both = delta if prev is None else prev.unionByName(delta)
         new = both.groupBy("term").agg(F.sum("tf").cast("long").alias("tf"),
                                        F.sum("df").cast("long").alias("df"))
-        versioned.write_version(new, table, epoch)
+        versioned.write_version(new, table, epoch + 1)
 
     w = docs.writeStream.foreachBatch(update)
     return _start(w, f"{work_dir}/checkpoint", trigger_once)
@@ -145,7 +146,7 @@ def run_topic_counts_daily(spark: SparkSession, source_dir: str, pattern: str,
     table = f"{work_dir}/table"
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        versioned.write_version(batch, table, epoch)
+        versioned.write_version(batch, table, epoch + 1)
 
     w = agg.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(w, f"{work_dir}/checkpoint", trigger_once)
@@ -198,18 +199,16 @@ def run_apply_edits(spark: SparkSession, source_dir: str, pattern: str, snapshot
     edits = file_stream(spark, source_dir, pattern, EDITS_SCHEMA)
     table = f"{work_dir}/table"
     quarantine = f"{work_dir}/quarantine"
-    if versioned.current_version(spark, table) is None:
-        initial_state(snapshot).write.mode("overwrite").parquet(f"{work_dir}/seed")
+    # version 0 is the starting snapshot; micro-batch e writes version e + 1
+    versioned.write_version(initial_state(snapshot), table, 0)
 
     def update(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
         ev = cp.classify_events(batch).persist()
-        ev.where(F.col("reject_reason").isNotNull()).drop("op_norm").write.mode(
-            "overwrite").parquet(f"{quarantine}/epoch={epoch}")
-        prev = versioned.read_before(s, table, epoch)
-        if prev is None:
-            prev = s.read.parquet(f"{work_dir}/seed")
-        versioned.write_version(merge_state(prev, ev), table, epoch)
+        versioned.write_version(
+            ev.where(F.col("reject_reason").isNotNull()).drop("op_norm"), quarantine, epoch)
+        prev = versioned.read_before(s, table, epoch + 1)
+        versioned.write_version(merge_state(prev, ev), table, epoch + 1)
         ev.unpersist()
 
     w = edits.writeStream.foreachBatch(update)

@@ -1,58 +1,61 @@
-"""A table kept as one complete Parquet version per micro-batch.
-
-Version N is computed from version N-1 and batch N only, and written to its
-own folder; ``CURRENT`` names the newest finished version. Replaying batch N
-after a failure rewrites version N identically, so nothing is applied twice,
-and readers never see a half-written version.
+"""A table kept as one complete, write-once Parquet version per micro-batch.
+
+Version N is computed from the newest finished version before N and batch
+N only, and written to its own attempt folder ``v=N.<id>``; Spark's
+``_SUCCESS`` file marks it finished. A replayed batch finds version N
+already finished and keeps it (it would be identical); an attempt cut off by
+a failure is never read. Nothing is overwritten or deleted, and readers
+always see the newest finished version.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.session import path_exists, read_marker, write_marker
+from topicloom.session import path_exists
 
 
-def version_path(folder: str, version: int) -> str:
-    return f"{folder}/v={version:012d}"
+def finished_versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Finished versions of the table: version -> folder (first finished attempt)."""
+    if not path_exists(spark, folder):
+        return {}
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out: dict[int, str] = {}
+    for st in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
+        name = st.getPath().getName()
+        if not name.startswith("v="):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            continue
+        v = int(name[2:].split(".", 1)[0])
+        out.setdefault(v, f"{folder}/{name}")
+    return out
 
 
 def current_version(spark: SparkSession, folder: str) -> Optional[int]:
-    marker = f"{folder}/CURRENT"
-    if not path_exists(spark, marker):
-        return None
-    return int(read_marker(spark, marker))
+    done = finished_versions(spark, folder)
+    return max(done) if done else None
 
 
 def read_current(spark: SparkSession, folder: str) -> Optional[DataFrame]:
-    v = current_version(spark, folder)
-    return None if v is None else spark.read.parquet(version_path(folder, v))
-
-
-def finished_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Versions whose data folder was completely written, ascending."""
-    if not path_exists(spark, folder):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    done = finished_versions(spark, folder)
+    return spark.read.parquet(done[max(done)]) if done else None
 
 
 def read_before(spark: SparkSession, folder: str, version: int) -> Optional[DataFrame]:
     """The newest finished version older than ``version`` (the input of ``version``)."""
-    older = [v for v in finished_versions(spark, folder) if v < version]
-    return spark.read.parquet(version_path(folder, older[-1])) if older else None
+    done = finished_versions(spark, folder)
+    older = [v for v in done if v < version]
+    return spark.read.parquet(done[max(older)]) if older else None
 
 
 def write_version(df: DataFrame, folder: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(folder, version))
-    write_marker(df.sparkSession, f"{folder}/CURRENT", str(version))
+    """Write version ``version`` unless a finished copy of it already exists."""
+    if version in finished_versions(df.sparkSession, folder):
+        return
+    df.write.mode("errorifexists").parquet(f"{folder}/v={version:012d}.{uuid.uuid4().hex}")

@@ -44,7 +44,7 @@ def run_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each job returns; tests compare.
+# Expected-result SQL (DuckDB) stating what each job returns; tests compare.
 
 CORPUS_SNAPSHOT_LATEST_SQL = """SELECT article_id, revision_id, site_id, title, text, lang,
        category, revised_at

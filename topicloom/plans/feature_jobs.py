@@ -175,7 +175,7 @@ def approx_top_doc_freq(spark: SparkSession, data_dir: str, n: int = 100) -> Dat
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each job returns; tests compare.
+# Expected-result SQL (DuckDB) stating what each job returns; tests compare.
 
 VOCABULARY_SQL = f"WITH {q.VOCAB} SELECT term_id, term, tf, df FROM vocab"
 TERM_COUNTS_SQL = f"WITH {q.VOCAB} SELECT doc_id, term_id, tf FROM counts"

@@ -73,7 +73,7 @@ def topic_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each job returns; tests compare.
+# Expected-result SQL (DuckDB) stating what each job returns; tests compare.
 FETCH_LAG_BY_SITE_SQL = f"""WITH r AS (
   SELECT DISTINCT revision_id, site_id,
          (epoch_us(fetched_at) - epoch_us(revised_at)) / {float(_US_PER_DAY)} AS lag

@@ -1,6 +1,6 @@
-"""DuckDB building blocks of the reference SQL that states what each job returns.
+"""DuckDB building blocks of the expected-result SQL that states what each job returns.
 
-The reference SQL of a job sits beside the job as a top-level constant and
+The expected-result SQL of a job sits beside the job as a top-level constant and
 is built from these fragments; tests run it in DuckDB over the same tables
 and compare. The patterns mean the same in DuckDB (RE2) as in Spark (Java).
 """

@@ -78,7 +78,7 @@ def stream_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) of the final tables; tests compare.
+# Expected-result SQL (DuckDB) of the final tables; tests compare.
 STREAM_TERM_DOC_FREQ_SQL = f"""WITH {q.CORPUS},
 occ AS (SELECT doc_id, unnest(tokens) AS term FROM d)
 SELECT term, count(*) AS tf, count(DISTINCT doc_id) AS df FROM occ GROUP BY term"""

@@ -198,7 +198,7 @@ def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each job returns; tests compare.
+# Expected-result SQL (DuckDB) stating what each job returns; tests compare.
 
 
 def _step_sql(upto: int) -> str:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from topicloom.config import BASELINE
 from topicloom.operators import lda
-from topicloom.plans.topic_run import baseline_run, publish_version, save_run, saved_model
+from topicloom.plans.topic_run import baseline_run, model_home, save_run, saved_model
 from topicloom.session import new_dir
 from topicloom.sinks import reports as rp
-from topicloom.sources import tables
 
 
 def topic_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,16 +58,11 @@ def run_metadata_for(run, cfg) -> dict:
 def topic_model_fit_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the baseline model, save its stages, vocabulary and metrics; one metrics row."""
     run = baseline_run(spark, data_dir)
-    save_run(spark, run, saved_model_folder(spark, data_dir))
+    save_run(spark, run, model_home(spark, data_dir))
     return run.metrics(spark).select("num_docs", "vocab_size", "num_topics", "training_time",
                                      "log_likelihood", "log_perplexity")
 
 
-def saved_model_folder(spark: SparkSession, data_dir: str) -> str:
-    from topicloom.plans.topic_run import model_home
-    return model_home(spark, data_dir)
-
-
 def lda_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: learned document prior, total term mass and vocabulary size."""
     run = baseline_run(spark, data_dir)
@@ -153,6 +147,3 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     both = loaded.transform(first)
     return both.select("doc_id", (F.col("orig") == F.col("topicDistribution")).alias("same"))
 
-
-def topic_model_refresh_version(spark: SparkSession, home: str, run) -> str:
-    return publish_version(spark, home, run)

@@ -6,7 +6,7 @@ every step starts from the output of the step before it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicloom.config import BASELINE
@@ -143,17 +143,12 @@ def doc_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     all_b = spark.createDataFrame([(b,) for b in names], "bucket string")
     j = all_b.join(counts, "bucket", "left").select(
         "bucket", F.coalesce("n_docs", F.lit(0)).cast("long").alias("n_docs"))
-    total = F.sum("n_docs").over(_whole())
+    total = F.sum("n_docs").over(Window.partitionBy())
     return j.select("bucket", "n_docs",
                     F.coalesce(F.try_divide(F.col("n_docs"), total), F.lit(0.0))
                     .cast("double").alias("share"))
 
 
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
-
-
 def token_stats_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and tokens of the modelled corpus per normalized language tag."""
     words = sw.stopword_set(tables.stopword_lists(spark, data_dir))

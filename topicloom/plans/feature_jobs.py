@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from topicloom.operators import features as ft
 from topicloom.operators import reports as rep
 from topicloom.operators.tokens import prepare_corpus
 from topicloom.plans import sql_fragments as q
+from topicloom.plans.topic_run import baseline_corpus
 from topicloom.session import new_dir
 from topicloom.sinks import reports as rp
 from topicloom.sources import stopwords as sw
@@ -23,12 +23,10 @@ def _corpus(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
     return prepare_corpus(tables.articles(spark, data_dir), words, BASELINE, keep)
 
 
-def _features(spark: SparkSession, data_dir: str, keep=()):
-    corpus = _corpus(spark, data_dir, keep).persist(StorageLevel.MEMORY_AND_DISK)
-    n = corpus.count()
-    feats = ft.fit_features(corpus, BASELINE.min_df, BASELINE.vocab_cap,
-                            BASELINE.effective_max_df, n)
-    return corpus, feats
+def _features(spark: SparkSession, data_dir: str):
+    """The baseline corpus D and its vocabulary, computed once per folder and session."""
+    corpus, feats, _ = baseline_corpus(spark, data_dir)
+    return corpus.select("doc_id", "tokens", "n_tokens"), feats
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +93,8 @@ def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_df_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms a max_df of 0.85 would remove: df > 0.85 x N."""
-    corpus = _corpus(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    n = corpus.count()
+    corpus, feats = _features(spark, data_dir)
+    n = feats.n_docs
     stats = ft.term_stats(corpus)
     limit = BASELINE.max_df * n
     return stats.where(F.col("df") > F.lit(limit)).select(

@@ -85,10 +85,17 @@ def build_features(corpus: DataFrame, cfg: RunConfig) -> tuple[DataFrame, ft.Fea
 
 
 def run_on_corpus(corpus: DataFrame, cfg: RunConfig, stopwords_count: int,
-                  keep: Sequence[str] = (), evaluate: bool = True) -> TopicRun:
-    """Features, fit and training metrics over an already tokenized corpus."""
+                  keep: Sequence[str] = (), evaluate: bool = True,
+                  features: Optional[ft.Features] = None) -> TopicRun:
+    """Features, fit and training metrics over an already tokenized corpus.
+
+    ``features`` may pass a vocabulary already fitted on this (persisted) corpus.
+    """
     cfg.validate()
-    corpus, feats = build_features(corpus, cfg)
+    if features is None:
+        corpus, feats = build_features(corpus, cfg)
+    else:
+        feats = features
     lda.check_fit_inputs(cfg.num_topics, feats.size)
     vec = feats.stages().transform(corpus).select("doc_id", "features", *keep)
     vec = lda.fit_layout(vec).persist(StorageLevel.MEMORY_AND_DISK)
@@ -109,13 +116,29 @@ def run_topics(articles: DataFrame, stopword_lists: DataFrame, cfg: RunConfig =
     return run_on_corpus(corpus, cfg, len(words), keep, evaluate)
 
 
-# One baseline run per input folder and application, shared by the reports
-# that all describe "the baseline model" of the same tables.
+# One baseline corpus (with its vocabulary) and one baseline run per input
+# folder and application, shared by the jobs that all describe the baseline
+# corpus or model of the same tables, so each is computed and cached once.
+_PREPARED: dict[tuple[str, str], tuple[DataFrame, ft.Features, int]] = {}
 _RUNS: dict[tuple[str, str], TopicRun] = {}
 
 BASELINE_KEEP = ("site_id", "lang", "revised_at")
 
 
+def baseline_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ft.Features, int]:
+    """(persisted corpus D with BASELINE_KEEP columns, baseline features, stopword count)."""
+    key = (spark.sparkContext.applicationId, data_key(data_dir))
+    hit = _PREPARED.get(key)
+    if hit is None or hit[0].sparkSession is not spark:
+        words = sw.stopword_set(tables.stopword_lists(spark, data_dir))
+        corpus = prepare_corpus(tables.articles(spark, data_dir), words, BASELINE,
+                                BASELINE_KEEP)
+        corpus, feats = build_features(corpus, BASELINE)
+        hit = (corpus, feats, len(words))
+        _PREPARED[key] = hit
+    return hit
+
+
 def baseline_run(spark: SparkSession, data_dir: str, cfg: RunConfig = BASELINE) -> TopicRun:
     """The baseline run of a folder, fitted once per application and then reused.
 
@@ -126,8 +149,8 @@ def baseline_run(spark: SparkSession, data_dir: str, cfg: RunConfig = BASELINE)
     key = (spark.sparkContext.applicationId, data_key(data_dir))
     run = _RUNS.get(key)
     if run is None or run.corpus.sparkSession is not spark:
-        run = run_topics(tables.articles(spark, data_dir),
-                         tables.stopword_lists(spark, data_dir), cfg, BASELINE_KEEP)
+        corpus, feats, n_words = baseline_corpus(spark, data_dir)
+        run = run_on_corpus(corpus, cfg, n_words, BASELINE_KEEP, features=feats)
         _RUNS[key] = run
     return run
 

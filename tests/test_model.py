@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import string
 
@@ -129,3 +130,47 @@ def test_incremental_update_moves_mass_to_new_words(spark, tmp_path):
     loaded = LocalLDAModel.load(str(tmp_path / "updated"))
     assert np.allclose(loaded.topicsMatrix().toArray().T, lam)
     run.release()
+
+
+def test_invalid_settings_are_refused_before_fitting(spark):
+    from topicloom.operators.lda import check_fit_inputs
+    with pytest.raises(ValueError, match="num_topics"):
+        RunConfig(num_topics=1).validate()
+    with pytest.raises(ValueError, match="text_length"):
+        RunConfig(min_text_length=500, max_text_length=400).validate()
+    with pytest.raises(ValueError, match="empty"):
+        check_fit_inputs(20, 0)
+    corpus = spark.createDataFrame([(1, ["a", "b"])], "doc_id long, tokens array<string>")
+    with pytest.raises(ValueError, match="empty"):
+        run_on_corpus(corpus, RunConfig(min_df=5, min_tokens=0), 0)
+
+
+def test_full_run_writes_every_report(spark, tmp_path):
+    import json
+
+    out = str(tmp_path / "run")
+    ranked = model_jobs.topic_model_run(spark, sf_dir("sf0.01"), out).collect()
+    assert len(ranked) == BASELINE.num_topics * BASELINE.terms_per_topic
+
+    def text_of(folder, suffix):
+        files = [f for f in os.listdir(folder) if f.startswith("part-") and f.endswith(suffix)]
+        assert len(files) == 1
+        return open(os.path.join(folder, files[0]), encoding="utf-8").read()
+
+    vocab = json.loads(text_of(f"{out}/vocabulary.json", ".txt"))
+    assert isinstance(vocab, list) and all(isinstance(t, str) for t in vocab)
+    doc = json.loads(text_of(f"{out}/topics.json", ".json"))
+    meta = doc["metadata"]
+    for key in ("timestamp", "vocab_size", "num_docs", "num_topics", "stopwords_count",
+                "max_iterations", "training_time", "log_likelihood", "log_perplexity",
+                "config"):
+        assert key in meta
+    assert len(meta["config"]) == 12 and meta["vocab_size"] == len(vocab)
+    assert [t["topic_id"] for t in doc["topics"]] == list(range(BASELINE.num_topics))
+    assert set(doc["topics"][0]["top_terms"][0]) == {"term", "weight"}
+    lines = text_of(f"{out}/topics.csv", ".csv").splitlines()
+    assert lines[0] == "topic_id,rank,term,weight" and len(lines) == len(ranked) + 1
+    metrics = json.loads(text_of(f"{out}/metrics.json", ".json"))
+    assert metrics["log_likelihood"] < 0 < metrics["log_perplexity"]
+    assert metrics["config"]["max_df"] == 0.85
+    assert os.path.isdir(f"{out}/lda_model/stages")

@@ -12,13 +12,16 @@ from topicloom.session import new_dir
 from topicloom.sinks import reports as rp
 
 
-def topic_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_model_run(spark: SparkSession, data_dir: str,
+                    output_dir: str | None = None) -> DataFrame:
     """End-to-end run with the baseline settings; returns the ranked topic terms.
 
     Writes the model folder (count, IDF and LDA stages), the vocabulary JSON,
-    topics JSON and CSV and the metrics JSON into a fresh output folder.
+    topics JSON and CSV and the metrics JSON into ``output_dir`` (a fresh
+    folder under the session's work folder when not given). Existing
+    reports there are not replaced: a write into a used folder fails.
     """
-    out = new_dir(spark, "topic-run")
+    out = output_dir or new_dir(spark, "topic-run")
     cfg = BASELINE.with_paths(f"{data_dir}/articles.parquet", out)
     run = baseline_run(spark, data_dir, cfg)
     ranked = run.ranked_terms().persist()

@@ -151,3 +151,4 @@ def text_length_ok(text: Column | str, lo: int, hi: int) -> Column:
 def lang_key(lang: Column | str) -> Column:
     """Language tag with ASCII blanks trimmed and lower-cased; null stays null."""
     return F.lower(F.regexp_replace(_col(lang), r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$", ""))
+

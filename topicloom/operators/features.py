@@ -29,25 +29,44 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_TERMS = 2_000_000
 
 
+def with_term_frequencies(df: DataFrame, keep: list, tokens_col: str = "tokens",
+                          out_col: str = "terms") -> DataFrame:
+    """``keep`` columns plus ``out_col``: the row's distinct terms with their counts.
+
+    Counted inside the row: the tokens are sorted and each run of equal
+    tokens becomes one struct(term, tf). The sorted array and the run starts
+    are generated columns (one-element ``explode``), so the lambdas below
+    read them instead of re-sorting per element. Nothing is shuffled.
+    """
+    def one(c, name: str):
+        return F.explode(F.array(c)).alias(name)
+
+    d = df.select(*keep, one(F.sort_array(tokens_col), "_s"))
+    n = F.size("_s")
+    s = F.col("_s")
+    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    d = d.select(*keep, "_s", one(F.filter(idx, lambda p: F.when(p == 0, F.lit(True))
+                                           .otherwise(s[p] != s[p - 1])), "_st"))
+    st = F.col("_st")
+    runs = F.transform(st, lambda b, k: F.struct(
+        s[b].alias("term"),
+        (F.coalesce(F.try_element_at(st, k + 2), n) - b).cast("int").alias("tf")))
+    return d.select(*keep, one(runs, out_col))
+
+
 def term_stats(corpus: DataFrame, doc_col: str = "doc_id",
                tokens_col: str = "tokens") -> DataFrame:
     """(term, tf, df): occurrences and documents per term, every term kept.
 
-    Each document emits every token once with weight (1, 0) and each of
-    its distinct tokens once more with weight (0, 1); one aggregation on
-    term sums both. Nothing is shuffled by (document, term), and the sums
-    are combined map-side first, so even a term in every document costs
-    one row per map task in the shuffle.
+    Each document is reduced inside its row to its distinct terms with
+    counts; one aggregation on term then sums the counts (tf) and counts the
+    rows (df). Nothing is shuffled by (document, term), and the sums are
+    combined map-side first, so even a term in every document costs one
+    row per map task in the shuffle.
     """
-    t = F.col(tokens_col)
-    marks = F.concat(
-        F.transform(t, lambda w: F.struct(w.alias("term"), F.lit(1).alias("o"),
-                                          F.lit(0).alias("d"))),
-        F.transform(F.array_distinct(t), lambda w: F.struct(
-            w.alias("term"), F.lit(0).alias("o"), F.lit(1).alias("d"))))
-    rows = corpus.select(F.inline(marks))
-    return rows.groupBy("term").agg(F.sum("o").cast("long").alias("tf"),
-                                    F.sum("d").cast("long").alias("df"))
+    rows = with_term_frequencies(corpus, [], tokens_col).select(F.inline("terms"))
+    return rows.groupBy("term").agg(F.sum("tf").cast("long").alias("tf"),
+                                    F.count(F.lit(1)).alias("df"))
 
 
 def select_vocabulary(stats: DataFrame, min_df: int, cap: int,
@@ -81,11 +100,15 @@ def _vocab_side(vocab: DataFrame, n_terms: int) -> DataFrame:
 
 def term_counts(corpus: DataFrame, vocab: DataFrame, n_terms: int,
                 doc_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:
-    """(doc_id, term_id, tf) for every vocabulary term occurring in a document."""
-    occ = corpus.select(doc_col, F.explode(tokens_col).alias("term"))
+    """(doc_id, term_id, tf) for every vocabulary term occurring in a document.
+
+    Counted inside each row, then matched to the (broadcast) vocabulary on
+    the map side: no shuffle.
+    """
+    occ = with_term_frequencies(corpus, [doc_col], tokens_col).select(
+        doc_col, F.inline("terms"))
     hits = occ.join(_vocab_side(vocab.select("term", "term_id"), n_terms), "term")
-    return (hits.groupBy(doc_col, "term_id")
-            .agg(F.count(F.lit(1)).cast("int").alias("tf")))
+    return hits.select(doc_col, "term_id", "tf")
 
 
 def tfidf(counts: DataFrame, vocab: DataFrame, n_terms: int) -> DataFrame:

@@ -88,3 +88,15 @@ def test_retention_daily_counts_each_revision_once(spark):
     got = versioned.read_current(spark, f"{work}/table")
     distinct = arts.select("revision_id").distinct().count()
     assert got.agg(F.sum("total")).first()[0] == distinct
+
+
+def test_streamed_scores_equal_batch_scores(spark):
+    from topicloom.plans import lifecycle_jobs, stream_jobs
+
+    data = sf_dir("sf0.01")
+    streamed = _rows(stream_jobs.stream_score_edits(spark, data))
+    batch = _rows(lifecycle_jobs.score_new_texts(spark, data))
+    assert streamed == batch
+    daily = stream_jobs.stream_topic_counts_daily(spark, data)
+    scored = lifecycle_jobs.score_new_texts(spark, data).where("has_terms")
+    assert daily.agg(F.sum("n_events")).first()[0] == scored.count()

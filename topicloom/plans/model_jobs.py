@@ -67,8 +67,12 @@ def topic_model_fit_save(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lda_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic: learned document prior, total term mass and vocabulary size."""
+    """Per topic: learned document prior, total term mass and vocabulary size.
+
+    The fit time is recorded in the metrics of the saved baseline model folder.
+    """
     run = baseline_run(spark, data_dir)
+    saved_model(spark, data_dir)
     return lda.topic_summary(run.model, run.vocab_size)
 
 

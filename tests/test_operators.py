@@ -140,3 +140,28 @@ def test_topics_files_round_trip(spark):
     rp.write_topics_json(ranked, {"timestamp": None, "num_topics": 2}, os.path.join(base, "j"))
     back = sorted(tuple(r) for r in rp.read_topics_json(spark, os.path.join(base, "j")).collect())
     assert back == sorted(tuple(r) for r in ranked.collect())
+
+
+def test_settings_rules_in_order(spark):
+    from topicloom import config as cf
+    base = dict(num_topics=20, max_iterations=25, terms_per_topic=15, min_text_length=100,
+                max_text_length=50000, min_df=5, max_df=0.85, subsampling_rate=0.05,
+                vocab_size=25000, min_tokens=15)
+    cases = [({}, None), ({"num_topics": 1, "max_iterations": 0}, "num_topics"),
+             ({"max_iterations": 0}, "max_iterations"), ({"terms_per_topic": 0}, "terms_per_topic"),
+             ({"min_text_length": 500, "max_text_length": 400}, "text_length"),
+             ({"min_df": 0}, "min_df"), ({"max_df": 1.5}, "max_df"), ({"max_df": None}, None),
+             ({"subsampling_rate": 1.2}, "subsampling_rate"), ({"vocab_size": 0}, "vocab_size"),
+             ({"vocab_size": None}, None), ({"min_tokens": -1}, "min_tokens")]
+    rows = [dict(base, run_id=i, **over) for i, (over, _) in enumerate(cases)]
+    schema = ("run_id long, num_topics int, max_iterations int, terms_per_topic int, "
+              "min_text_length int, max_text_length int, min_df int, max_df double, "
+              "subsampling_rate double, vocab_size int, min_tokens int")
+    cols = [c.split()[0] for c in schema.split(", ")]
+    df = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
+    got = {r.run_id: r.reason for r in df.select("run_id", cf.rejection_reason().alias(
+        "reason")).collect()}
+    assert [got[i] for i in range(len(cases))] == [want for _, want in cases]
+    for i, (over, want) in enumerate(cases):
+        kw = {k: v for k, v in dict(base, **over).items()}
+        assert cf.first_failed_rule(cf.RunConfig(**kw)) == want

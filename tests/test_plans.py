@@ -22,3 +22,11 @@ def test_length_filter_and_pruning_reach_the_scan(spark):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(text)]" in plan
     assert "ReadSchema: struct<revision_id:bigint,text:string>" in plan
+
+
+def test_spread_only_touches_under_partitioned_input(spark):
+    from topicloom.session import spread
+    wide = spark.range(0, 1000, numPartitions=16)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism

@@ -29,7 +29,8 @@ def test_vocabulary_order_and_idf(corpus):
 def test_tfidf_long_form_and_vectors_agree(corpus):
     feats = ft.fit_features(corpus, min_df=1, cap=100)
     counts = ft.term_counts(corpus, feats.vocab, feats.size)
-    w = {(r.doc_id, r.term_id): r.tfidf for r in ft.tfidf(counts, feats.vocab, feats.size).collect()}
+    weights = ft.tfidf(counts, feats.vocab, feats.size).collect()
+    w = {(r.doc_id, r.term_id): r.tfidf for r in weights}
     assert math.isclose(w[(0, 1)], 2 * math.log(5 / 2))
     assert w[(0, 0)] == 0.0
     vec = feats.stages().transform(corpus).select("doc_id", "features").collect()

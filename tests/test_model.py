@@ -174,3 +174,11 @@ def test_full_run_writes_every_report(spark, tmp_path):
     assert metrics["log_likelihood"] < 0 < metrics["log_perplexity"]
     assert metrics["config"]["max_df"] == 0.85
     assert os.path.isdir(f"{out}/lda_model/stages")
+
+
+def test_release_cached_unpersists_the_baseline(spark):
+    from topicloom.plans.topic_run import baseline_corpus, release_cached
+    corpus, _, _ = baseline_corpus(spark, sf_dir("odd"))
+    assert corpus.is_cached
+    release_cached(spark, sf_dir("odd"))
+    assert not corpus.is_cached

@@ -207,3 +207,18 @@ def publish_version(spark: SparkSession, home: str, run: TopicRun) -> str:
         folder = f"{home}/v{n:06d}"
     save_run(spark, run, folder)
     return folder
+
+
+def release_cached(spark: SparkSession, data_dir: str | None = None) -> None:
+    """Unpersist the cached baseline corpus and run (of one folder, or of all folders)."""
+    app = spark.sparkContext.applicationId
+    keys = [k for k in set(_PREPARED) | set(_RUNS)
+            if k[0] == app and (data_dir is None or k[1] == data_key(data_dir))]
+    for k in keys:
+        run = _RUNS.pop(k, None)
+        if run is not None:
+            run.vectors.unpersist()
+        prepared = _PREPARED.pop(k, None)
+        if prepared is not None:
+            prepared[0].unpersist()
+            prepared[1].vocab.unpersist()

@@ -15,7 +15,8 @@ def corpus_snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current revision of every article, written as a table keyed by article_id."""
     snap = cp.snapshot_latest(tables.articles(spark, data_dir))
     path = new_dir(spark, "snapshot")
-    snap.write.parquet(path)
+    # sorted by key inside each file: row-group statistics then skip on article_id lookups
+    snap.sortWithinPartitions("article_id").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -31,7 +32,7 @@ def corpus_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     events.where(F.col("reject_reason").isNotNull()).drop("op_norm").write.parquet(
         f"{out}/quarantine")
     merged = cp.apply_edits(snap, events)
-    merged.write.parquet(f"{out}/corpus")
+    merged.sortWithinPartitions("article_id").write.parquet(f"{out}/corpus")
     return spark.read.parquet(f"{out}/corpus")
 
 

@@ -69,7 +69,8 @@ def corpus_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     d = prepare_corpus(arts, words, BASELINE).select(
         "doc_id", F.col("n_tokens").cast("int"), F.array_join("tokens", " ").alias("tokens"))
     path = new_dir(spark, "tokenized")
-    d.write.parquet(path)
+    # sorted by key inside each file: row-group statistics then skip on doc_id lookups
+    d.sortWithinPartitions("doc_id").write.parquet(path)
     out = spark.read.parquet(path)
     kept = out.count()
     report = spark.createDataFrame(

@@ -105,7 +105,7 @@ def corpus_score(spark: SparkSession, data_dir: str) -> DataFrame:
     out = lda.scored(stages, run.corpus, ["doc_id"]).select(
         "doc_id", "topic_distribution", "dominant_topic", "has_terms")
     path = new_dir(spark, "corpus-score")
-    out.write.parquet(path)
+    out.sortWithinPartitions("doc_id").write.parquet(path)
     return spark.read.parquet(path)
 
 

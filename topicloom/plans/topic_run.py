@@ -160,12 +160,14 @@ def model_home(spark: SparkSession, data_dir: str, name: str = "baseline") -> st
     return f"{app_dir(spark)}/models/{data_key(data_dir)}/{name}"
 
 
-def save_run(spark: SparkSession, run: TopicRun, folder: str) -> None:
-    """Save stages, vocabulary and the run record; the marker is written last."""
+def save_run(spark: SparkSession, run: TopicRun, folder: str, extra=None) -> None:
+    """Save stages, vocabulary and the run record (and ``extra(folder)``); marker last."""
     # the folder belongs to this application (see model_home); replacing is safe
     rp.save_stages(run.stages(), f"{folder}/stages")
     rp.write_vocabulary_json(run.features.vocab, f"{folder}/vocabulary", overwrite=True)
     rp.write_metrics_json(run.metrics(spark), f"{folder}/metrics", overwrite=True)
+    if extra is not None:
+        extra(folder)
     write_marker(spark, f"{folder}/_COMPLETE")
 
 
@@ -193,7 +195,7 @@ def published_versions(spark: SparkSession, home: str) -> list[int]:
     return sorted(out)
 
 
-def publish_version(spark: SparkSession, home: str, run: TopicRun) -> str:
+def publish_version(spark: SparkSession, home: str, run: TopicRun, extra=None) -> str:
     """Write a run as the next version under ``home``; readers take the newest finished one.
 
     The version counts as published only once its ``_COMPLETE`` marker is
@@ -205,7 +207,7 @@ def publish_version(spark: SparkSession, home: str, run: TopicRun) -> str:
     while path_exists(spark, folder):
         n += 1
         folder = f"{home}/v{n:06d}"
-    save_run(spark, run, folder)
+    save_run(spark, run, folder, extra)
     return folder
 
 

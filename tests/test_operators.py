@@ -165,3 +165,22 @@ def test_settings_rules_in_order(spark):
     for i, (over, want) in enumerate(cases):
         kw = {k: v for k, v in dict(base, **over).items()}
         assert cf.first_failed_rule(cf.RunConfig(**kw)) == want
+
+
+def test_corpus_prepare_writes_table_and_counts(spark):
+    import glob
+    import json
+
+    from conftest import sf_dir
+    from topicloom.plans import feature_jobs, text_jobs
+
+    data = sf_dir("sf0.01")
+    out = feature_jobs.corpus_prepare(spark, data)
+    kept = out.count()
+    paths = out.inputFiles()
+    folder = os.path.dirname(paths[0].replace("file://", ""))
+    report = glob.glob(f"{folder}-report/part-*.json")
+    rec = json.loads(open(report[0]).read())
+    ret = text_jobs.retention_report(spark, data).first()
+    assert (rec["total"], rec["kept"], rec["dropped"]) == (ret.total, ret.kept, ret.dropped)
+    assert rec["kept_after_tokens"] == kept

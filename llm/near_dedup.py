@@ -162,8 +162,9 @@ def duplicate_labels(docs: DataFrame, sketches: DataFrame, least: float) -> Data
 
     Candidates are texts that share a band. Each is first compared with the smallest of
     its bands' smallest texts, which settles nearly all members of a large group with one
-    comparison each. What is still apart within a band is then compared with every text
-    there that carries another label, so no link between candidates is lost.
+    comparison each; those it leaves meet another member from each of their bands. What is
+    still apart within a band is then compared with every text there that carries another
+    label, so no link between candidates is lost.
     """
     bands = written_bands(sketches)
     lead = bands.where("node <> lead").groupBy("node").agg(F.min("lead").alias("lead"))
@@ -175,17 +176,30 @@ def duplicate_labels(docs: DataFrame, sketches: DataFrame, least: float) -> Data
     sets = tables.written(shingle_sets(texts).dropDuplicates(["node"]), "near-dup-sets")
     links = tables.written(similar(lead.select(F.col("node").alias("a"), F.col("lead").alias("b")), sets, least),
                            "near-dup-links")
+    links = tables.written(links.union(similar(_partners(bands, links), sets, least)), "near-dup-links")
+    mixed = _mixed(bands, links)
+    apart = mixed.where("label <> main").select("band", F.col("node").alias("a"), F.col("label").alias("own"), "main")
+    rest = (apart.join(mixed.select("band", F.col("node").alias("b"), "label"), "band")
+            .where("own <> label and (label = main or a < b)").select("a", "b").distinct())
+    return components(links.union(similar(rest, sets, least)))
+
+
+def _mixed(bands: DataFrame, links: DataFrame) -> DataFrame:
+    """band, node, label and main, the band's commonest label, for bands of several labels."""
     labels = bands.select("node").distinct().join(components(links), "node", "left").select(
         "node", F.coalesce("label", "node").alias("label"))
     placed = tables.written(bands.select("band", "node").join(labels, "node"), "near-dup-bands")
     main = (placed.groupBy("band", "label").agg(F.count("*").alias("n")).groupBy("band")
             .agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
             .where("labels > 1"))
-    mixed = placed.join(main, "band")
-    apart = mixed.where("label <> main").select("band", F.col("node").alias("a"), F.col("label").alias("own"), "main")
-    rest = (apart.join(mixed.select("band", F.col("node").alias("b"), "label"), "band")
-            .where("own <> label and (label = main or a < b)").select("a", "b").distinct())
-    return components(links.union(similar(rest, sets, least)))
+    return placed.join(main.select("band", "main"), "band")
+
+
+def _partners(bands: DataFrame, links: DataFrame) -> DataFrame:
+    """For texts outside the main label of a band, one text of that label from each band."""
+    mixed = _mixed(bands, links)
+    partner = mixed.where("label = main").groupBy("band").agg(F.min_by("node", F.xxhash64("node", "band")).alias("b"))
+    return mixed.where("label <> main").select("band", F.col("node").alias("a")).join(partner, "band").select("a", "b").distinct()
 
 
 def written_bands(sketches: DataFrame) -> DataFrame:

@@ -151,7 +151,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     marks = tables.written(_outer(of(whole, "whole", "start", "number"), of(heads, "open", "start", "number", "stretch", "single")), "repeat-marks")
     texts = tables.written(_beside(docs, marks), "repeat-texts")
 
-    found = tables.written(windows(texts.where("open is not null"), length), "repeat-windows")
+    found = windows(texts.where("open is not null"), length)  # made twice, as hashing costs less than storing
     again = found.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     part = (found.where("single").join(again, "window").join(heads.where("single"), "stretch")
             .select("doc_id", "text_key", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("number")))

@@ -30,9 +30,8 @@ def spark():
          .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.adaptive.enabled", "true")
+         .config("spark.checkpoint.dir", work)
          .getOrCreate())
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", work)
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

@@ -18,7 +18,7 @@ from topicloom.config import BASELINE, RunConfig
 from topicloom.operators import features as ft
 from topicloom.operators import lda
 from topicloom.operators.tokens import prepare_corpus
-from topicloom.session import app_dir, data_key, path_exists, write_marker
+from topicloom.session import app_dir, data_key, files_key, path_exists, write_marker
 from topicloom.sinks import reports as rp
 from topicloom.sources import stopwords as sw
 from topicloom.sources import tables
@@ -122,12 +122,18 @@ def run_topics(articles: DataFrame, stopword_lists: DataFrame, cfg: RunConfig =
 _PREPARED: dict[tuple[str, str], tuple[DataFrame, ft.Features, int]] = {}
 _RUNS: dict[tuple[str, str], TopicRun] = {}
 
+
+def table_state(spark: SparkSession, data_dir: str) -> str:
+    """Key of an input folder and of the files that its corpus tables consist of now."""
+    return data_key(data_dir) + "-" + files_key(spark, [f"{data_dir}/{t}.parquet" for t in ("articles", "stopword_lists")])
+
+
 BASELINE_KEEP = ("site_id", "lang", "revised_at")
 
 
 def baseline_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ft.Features, int]:
     """(persisted corpus D with BASELINE_KEEP columns, baseline features, stopword count)."""
-    key = (spark.sparkContext.applicationId, data_key(data_dir))
+    key = (spark.sparkContext.applicationId, table_state(spark, data_dir))
     hit = _PREPARED.get(key)
     if hit is None or hit[0].sparkSession is not spark:
         words = sw.stopword_set(tables.stopword_lists(spark, data_dir))
@@ -146,7 +152,7 @@ def baseline_run(spark: SparkSession, data_dir: str, cfg: RunConfig = BASELINE)
     """
     if replace(cfg, hdfs_path="", output_dir="") != BASELINE:
         raise ValueError("baseline_run only takes the baseline settings")
-    key = (spark.sparkContext.applicationId, data_key(data_dir))
+    key = (spark.sparkContext.applicationId, table_state(spark, data_dir))
     run = _RUNS.get(key)
     if run is None or run.corpus.sparkSession is not spark:
         corpus, feats, n_words = baseline_corpus(spark, data_dir)
@@ -157,7 +163,7 @@ def baseline_run(spark: SparkSession, data_dir: str, cfg: RunConfig = BASELINE)
 
 def model_home(spark: SparkSession, data_dir: str, name: str = "baseline") -> str:
     """Folder of the saved model of an input folder."""
-    return f"{app_dir(spark)}/models/{data_key(data_dir)}/{name}"
+    return f"{app_dir(spark)}/models/{table_state(spark, data_dir)}/{name}"
 
 
 def save_run(spark: SparkSession, run: TopicRun, folder: str, extra=None) -> None:
@@ -215,7 +221,7 @@ def release_cached(spark: SparkSession, data_dir: str | None = None) -> None:
     """Unpersist the cached baseline corpus and run (of one folder, or of all folders)."""
     app = spark.sparkContext.applicationId
     keys = [k for k in set(_PREPARED) | set(_RUNS)
-            if k[0] == app and (data_dir is None or k[1] == data_key(data_dir))]
+            if k[0] == app and (data_dir is None or k[1].startswith(data_key(data_dir)))]
     for k in keys:
         run = _RUNS.pop(k, None)
         if run is not None:

@@ -75,6 +75,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on its (Hadoop-compatible) file system."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
+def files_key(spark: SparkSession, paths: list[str]) -> str:
+    """Short key of the names, sizes and times of all files under some tables' paths."""
+    found = []
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
 def write_marker(spark: SparkSession, path: str, content: str = "") -> None:
     """Create a small marker file that publishes a finished folder; kept if present."""
     fs, jpath = _fs(spark, path)

@@ -23,17 +23,24 @@ from topicloom.operators import corpus as cp
 from topicloom.operators import features as ft
 from topicloom.operators import lda
 from topicloom.operators.tokens import with_tokens
+from topicloom.session import is_folder
 from topicloom.sources.tables import ARTICLES_SCHEMA, EDITS_SCHEMA
 from topicloom.streaming import versioned
 
 
 def file_stream(spark: SparkSession, source_dir: str, pattern: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files landing in ``source_dir`` whose name matches ``pattern``; fixed schema."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files landing in ``source_dir`` whose name matches ``pattern``; fixed schema.
+
+    If ``pattern`` names a folder there, the table is that folder and all its part files
+    are read.
+    """
+    r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(source_dir)
+    if "*" not in pattern and is_folder(spark, f"{source_dir}/{pattern}"):
+        return r.parquet(f"{source_dir}/{pattern}")
+    return r.option("pathGlobFilter", pattern).parquet(source_dir)
 
 
 def _start(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:

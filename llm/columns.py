@@ -30,3 +30,19 @@ def grams(codes: Column, n: int) -> Column:
         return let(joined(runs, runs, n - length), lambda r: build(one, r, n))
 
     return let(codes, lambda one: build(one, one, 1))
+
+
+def least_overlap(x: Column, y: Column, least: float) -> Column:
+    """Common tokens that sets of sizes x and y need for a Jaccard similarity of ``least``."""
+    return F.ceil(F.round((x + y) * F.lit(least / (1 + least)), 6))
+
+
+def prefix_size(size: Column, least: float) -> Column:
+    """How many first tokens, in a common order, must hold one of any set that is similar enough."""
+    return (size - F.ceil(F.round(size * F.lit(least), 6)) + 1).cast("int")
+
+
+def can_match(size: Column, at: Column, size2: Column, at2: Column, least: float) -> Column:
+    """Whether sets can be similar enough if ``at`` and ``at2`` are where their first common token stands."""
+    return ((F.least(size, size2) >= F.greatest(size, size2) * F.lit(least))
+            & (F.least(size - at, size2 - at2) >= least_overlap(size, size2, least)))

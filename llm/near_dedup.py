@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from llm import tables
+from llm.columns import can_match, prefix_size
 from llm.graph import components
 from llm.hashing import U, Words, mix, unit, words
 
@@ -161,10 +162,11 @@ def duplicate_labels(docs: DataFrame, sketches: DataFrame, least: float) -> Data
     """node and label for every text that has a near duplicate of other wording.
 
     Candidates are texts that share a band. Each is first compared with the smallest of
-    its bands' smallest texts, which settles nearly all members of a large group with one
-    comparison each; those it leaves meet another member from each of their bands. What is
-    still apart within a band is then compared with every text there that carries another
-    label, so no link between candidates is lost.
+    its bands' smallest texts. Bands that still hold texts of several labels are settled by
+    their rare shingles: similar texts share one among their rarest, and a text with few
+    rarer ones before it is central to a group of variants. Each text meets the most central
+    one for each of its rare shingles, and then all others of another label whose positions
+    allow a link, so no link between candidates is lost.
     """
     bands = written_bands(sketches)
     lead = bands.where("node <> lead").groupBy("node").agg(F.min("lead").alias("lead"))
@@ -176,30 +178,51 @@ def duplicate_labels(docs: DataFrame, sketches: DataFrame, least: float) -> Data
     sets = tables.written(shingle_sets(texts).dropDuplicates(["node"]), "near-dup-sets")
     links = tables.written(similar(lead.select(F.col("node").alias("a"), F.col("lead").alias("b")), sets, least),
                            "near-dup-links")
-    links = tables.written(links.union(similar(_partners(bands, links), sets, least)), "near-dup-links")
-    mixed = _mixed(bands, links)
-    apart = mixed.where("label <> main").select("band", F.col("node").alias("a"), F.col("label").alias("own"), "main")
-    rest = (apart.join(mixed.select("band", F.col("node").alias("b"), "label"), "band")
-            .where("own <> label and (label = main or a < b)").select("a", "b").distinct())
+    labels = components(links)
+    unsettled = mixed_groups(bands.select(F.col("band").alias("key"), "node"), labels).select("node").distinct()
+    rare = tables.written(rare_shingles(sets.join(unsettled, "node"), least), "near-dup-rare")
+    links = tables.written(links.union(similar(central_pairs(mixed_groups(rare, labels), least), sets, least)), "near-dup-links")
+    rest = other_pairs(mixed_groups(rare, components(links)), least)
     return components(links.union(similar(rest, sets, least)))
 
 
-def _mixed(bands: DataFrame, links: DataFrame) -> DataFrame:
-    """band, node, label and main, the band's commonest label, for bands of several labels."""
-    labels = bands.select("node").distinct().join(components(links), "node", "left").select(
-        "node", F.coalesce("label", "node").alias("label"))
-    placed = tables.written(bands.select("band", "node").join(labels, "node"), "near-dup-bands")
-    main = (placed.groupBy("band", "label").agg(F.count("*").alias("n")).groupBy("band")
+def rare_shingles(sets: DataFrame, least: float) -> DataFrame:
+    """key, node, size and at: each set's rarest shingles that another set has too, and their places.
+
+    Sets are ordered by how many of ``sets`` have a shingle. Any two sets of similarity
+    ``least`` share one of the shingles kept here.
+    """
+    items = sets.select("node", F.size("items").alias("size"), F.explode("items").alias("key"))
+    ranked = (items.join(items.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("node", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("items")))
+    return (ranked.select("node", "size", F.posexplode(F.slice("items", F.lit(1), prefix_size(F.col("size"), least))).alias("at", "item"))
+            .where("item.n > 1").select("item.key", "node", "size", "at"))
+
+
+def mixed_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of the keys whose nodes have several labels, with label and main, the key's commonest label."""
+    placed = tables.written(groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "near-dup-groups")
+    main = (placed.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key")
             .agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
             .where("labels > 1"))
-    return placed.join(main.select("band", "main"), "band")
+    return placed.join(main.select("key", "main"), "key")
+
+
+def central_pairs(rare: DataFrame, least: float) -> DataFrame:
+    """Each text (a) with the text (b) of another label that has the fewest rarer shingles before a common one."""
+    centre = rare.groupBy("key").agg(F.min(F.struct("at", "node", "size", "label")).alias("centre"))
+    return (rare.join(centre, "key").where("label <> centre.label")
+            .where(can_match(F.col("size"), F.col("at"), F.col("centre.size"), F.col("centre.at"), least))
+            .select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct())
 
 
-def _partners(bands: DataFrame, links: DataFrame) -> DataFrame:
-    """For texts outside the main label of a band, one text of that label from each band."""
-    mixed = _mixed(bands, links)
-    partner = mixed.where("label = main").groupBy("band").agg(F.min_by("node", F.xxhash64("node", "band")).alias("b"))
-    return mixed.where("label <> main").select("band", F.col("node").alias("a")).join(partner, "band").select("a", "b").distinct()
+def other_pairs(rare: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of different labels that the places of a common rare shingle allow to be similar."""
+    one = rare.where("label <> main").select("key", F.col("node").alias("a"), F.col("label").alias("own"), "main",
+                                             F.col("size").alias("size1"), F.col("at").alias("at1"))
+    two = rare.select("key", F.col("node").alias("b"), "label", "size", "at")
+    return (one.join(two, "key").where("own <> label and (label = main or a < b)")
+            .where(can_match(F.col("size1"), F.col("at1"), F.col("size"), F.col("at"), least)).select("a", "b").distinct())
 
 
 def written_bands(sketches: DataFrame) -> DataFrame:

@@ -29,6 +29,25 @@ def test_near_duplicates_are_classed_and_one_stays(docs):
     assert near_dedup.duplicate_classes(docs([])).count() == 0
 
 
+def test_variants_with_few_and_many_changes_are_classed_as_by_all_comparisons(docs):
+    rng, base = random.Random(20), prose(20, 150).split()
+    texts = {}
+    for i in range(80):
+        words = list(base)
+        for at in rng.sample(range(150), i % 12):
+            words[at] = f"new{rng.randrange(10 ** 6)}"
+        texts[i] = " ".join(words)
+    sets = {i: {tuple(w[j: j + 5]) for j in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in texts.items())}
+    want = {i: i for i in texts}
+    for a in texts:
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((want[a], want[b]))
+                want = {i: low if c == high else c for i, c in want.items()}
+    assert 1 < len(set(want.values())) < 80
+    assert {r["doc_id"]: r["class_id"] for r in near_dedup.duplicate_classes(docs(texts.items())).collect()} == want
+
+
 def test_signatures_agree_as_often_as_weighted_sets_overlap():
     item = np.arange(1, 301, dtype=np.uint64) * np.uint64(7919)
     one, two = np.ones(300), np.where(np.arange(300) < 100, 3.0, 1.0)

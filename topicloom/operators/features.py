@@ -111,11 +111,16 @@ def term_counts(corpus: DataFrame, vocab: DataFrame, n_terms: int,
     return hits.select(doc_col, "term_id", "tf")
 
 
-def tfidf(counts: DataFrame, vocab: DataFrame, n_terms: int) -> DataFrame:
-    """(doc_id, term_id, tfidf): raw count times the term's idf, not normalized."""
+def weighted_counts(counts: DataFrame, vocab: DataFrame, n_terms: int) -> DataFrame:
+    """(doc_id, term_id, tf, tfidf): raw count, and the count times the term's idf."""
     idf = _vocab_side(vocab.select("term_id", "idf"), n_terms)
     return counts.join(idf, "term_id").select(
-        "doc_id", "term_id", (F.col("tf") * F.col("idf")).alias("tfidf"))
+        "doc_id", "term_id", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
+
+
+def tfidf(counts: DataFrame, vocab: DataFrame, n_terms: int) -> DataFrame:
+    """(doc_id, term_id, tfidf): raw count times the term's idf, not normalized."""
+    return weighted_counts(counts, vocab, n_terms).drop("tf")
 
 
 def weight_mass(vocab: DataFrame) -> float:

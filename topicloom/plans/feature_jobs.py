@@ -86,8 +86,7 @@ def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_dir(spark, "features")
     rp.write_vocabulary_json(feats.vocab, f"{out}/vocabulary.json")
     counts = ft.term_counts(corpus, feats.vocab, feats.size)
-    w = ft.tfidf(counts, feats.vocab, feats.size).join(counts, ["doc_id", "term_id"])
-    w.select("doc_id", "term_id", "tf", "tfidf").write.parquet(f"{out}/weights")
+    ft.weighted_counts(counts, feats.vocab, feats.size).write.parquet(f"{out}/weights")
     rp.save_stages(feats.stages(), f"{out}/stages", overwrite=False)
     return feats.vocab.select("term_id", "term", "tf", "df", "idf")
 

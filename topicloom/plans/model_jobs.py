@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicloom.config import BASELINE
 from topicloom.operators import lda
-from topicloom.plans.topic_run import baseline_run, model_home, save_run, saved_model
+from topicloom.plans.topic_run import baseline_corpus, baseline_run, model_home, save_run, saved_model
 from topicloom.session import new_dir
 from topicloom.sinks import reports as rp
 
@@ -101,8 +101,8 @@ def lda_doc_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every kept document with the saved stages (no refit); writes the table."""
     stages = rp.load_stages(f"{saved_model(spark, data_dir)}/stages")
-    run = baseline_run(spark, data_dir)
-    out = lda.scored(stages, run.corpus, ["doc_id"]).select(
+    corpus, _, _ = baseline_corpus(spark, data_dir)
+    out = lda.scored(stages, corpus, ["doc_id"]).select(
         "doc_id", "topic_distribution", "dominant_topic", "has_terms")
     path = new_dir(spark, "corpus-score")
     out.sortWithinPartitions("doc_id").write.parquet(path)

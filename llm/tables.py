@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from topicloom.session import new_dir
 
+#: Removes a query's shuffle files when it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables (a Parquet file or a folder of Parquet files)."""
@@ -17,10 +20,17 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor sees, so a lost executor
-    costs no recomputation, and all of them see the same rows.
+    costs no recomputation, and all of them see the same rows. The shuffle files behind
+    the table go once it is written.
     """
     path = new_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP, "false")
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

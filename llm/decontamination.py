@@ -4,6 +4,7 @@ Texts become templates: numbers, names and units of measure give way to typed sl
 document holds a question if a run of template words equals one of the question's and the
 values in the slots correspond one to one, as they do when only parameters were changed.
 For that, a window's hash also covers where each slot's value stands first in the window.
+Where too few plain words are left to tell a question by, its words must be equal literally.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from llm import tables
 from llm.columns import grams, let
 
-#: Template words of a window, and how many of them must be plain words.
+#: Template words of a window, and how many plain words it needs for other values to match.
 WINDOW, PLAIN = 10, 5
 #: Benchmarks of up to so many windows are broadcast (some 100 bytes each); larger ones are shuffled.
 BROADCAST_WINDOWS = 200_000
@@ -42,16 +43,21 @@ def slot_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{_NAME}{_UNIT}]+"), "")
 
 
-def windows(words: Column, size: int) -> Column:
+def windows(words: Column, size: int, plain: int) -> Column:
     """Hashes of all windows of ``size`` template words, in order.
 
     Two windows agree if their plain words are equal, their slots are of the same types and
-    equal values stand in the same slots.
+    equal values stand in the same slots. Windows with slots and fewer than ``plain`` plain
+    words agree if all their words are equal, numbers and names included.
     """
+    literal = lambda own: grams(F.transform(own, lambda w: F.xxhash64(F.translate(w, _NAME + _UNIT, ""))), size)[0]
+
     def with_slots(words: Column, codes: Column) -> Column:
         places = lambda own: F.transform(own, lambda w: F.when(is_slot(w), F.array_position(own, w)).otherwise(0))
+        by_slots = lambda own, h: let(places(own), lambda at: F.when(
+            F.size(F.array_remove(at, 0)) > size - plain, literal(own)).otherwise(F.xxhash64(h, at)))
         return F.transform(grams(codes, size), lambda h, i: let(F.slice(words, i + 1, size), lambda own: F.when(
-            F.exists(own, is_slot), F.xxhash64(h, places(own))).otherwise(h)))
+            F.exists(own, is_slot), by_slots(own, h)).otherwise(h)))
 
     code = lambda w: F.when(is_slot(w), F.least(F.ascii(w), F.lit(48)).cast("bigint")).otherwise(F.xxhash64(w))
     return let(words, lambda ws: let(F.transform(ws, code), lambda cs: F.when(
@@ -62,23 +68,22 @@ def find_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, plain:
     """Occurrences of benchmark items in documents, one row for each document and item.
 
     Columns: doc_id, text_key, item_id and n_words (the item's template words found in the
-    longest occurrence). Items shorter than ``size`` words are sought whole if they have
-    ``plain`` words or more. Windows of fewer than ``plain`` plain words are too general to
-    tell anything and don't count. Null and empty texts hold nothing and match nothing;
+    longest occurrence). Items shorter than ``size`` words are sought whole. Windows of fewer
+    than ``plain`` plain words are too general as templates and must match word for word.
+    Null and empty texts hold nothing and match nothing;
     repeated rows give one row; columns other than the ids and texts play no part.
     """
     docs = docs.where("text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), tables.text_key(F.col("text")).alias("text_key"), "text")
     items = tables.written(benchmark.where("text is not null").select("item_id", slot_words(F.col("text")).alias("words"))
-                           .distinct().withColumn("n", F.least(F.size("words"), F.lit(size))).where(F.col("n") >= plain), "benchmark-items")
+                           .distinct().withColumn("n", F.least(F.size("words"), F.lit(size))).where("n > 0"), "benchmark-items")
     found = docs.sparkSession.createDataFrame([], "doc_id long, text_key long, item_id long, shift int, place int, n int")
-    for n in sorted(r["n"] for r in items.select("n").distinct().collect()):  # at most size - plain + 1 lengths
-        common = F.size(F.filter(F.slice("words", F.col("item_place") + 1, n), lambda w: ~is_slot(w)))
-        sought = tables.written(items.where(F.col("n") == n).select("item_id", "words", F.posexplode(windows(F.col("words"), n)).alias("item_place", "window"))
-                                .where(common >= plain).select("item_id", "item_place", "window"), "benchmark-windows")
+    for n in sorted(r["n"] for r in items.select("n").distinct().collect()):  # at most size lengths
+        sought = tables.written(items.where(F.col("n") == n).select(
+            "item_id", F.posexplode(windows(F.col("words"), n, plain)).alias("item_place", "window")), "benchmark-windows")
         if sought.count() <= BROADCAST_WINDOWS:
             sought = F.broadcast(sought)
-        own = docs.select("doc_id", "text_key", F.posexplode(windows(slot_words(F.col("text")), n)).alias("place", "window"))
+        own = docs.select("doc_id", "text_key", F.posexplode(windows(slot_words(F.col("text")), n, plain)).alias("place", "window"))
         found = found.union(own.join(sought, "window").select(
             "doc_id", "text_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift"), "place", F.lit(n)))
     return (found.groupBy("doc_id", "text_key", "item_id", "shift").agg((F.max("place") - F.min("place") + F.max("n")).alias("n_words"))

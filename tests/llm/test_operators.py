@@ -100,6 +100,13 @@ def test_benchmark_items_are_found_with_other_values(docs, spark):
     assert decontamination.find_items(docs([]), benchmark).count() == 0
 
 
+def test_short_and_numeric_benchmark_items_are_found_word_for_word(docs, spark):
+    items = {1: "What is 12 + 45 * 3 - 7?", 2: "Who wrote Hamlet?", 3: "法国的首都是哪里?", 4: "Add 1 2 3 4 5 6 7 8 9 10 11 12 now"}
+    frame = docs([*((i, f"Some text. {t} More text.") for i, t in items.items()), (5, "Some text. What is 13 + 45 * 3 - 7?"), *ODD])
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_items(frame, benchmark).collect()} == {(i, i) for i in items}
+
+
 def test_bpe_equals_the_tokenizers_library(docs):
     from tokenizers import Tokenizer
     spec = bpe.tokenizer_file()

@@ -25,6 +25,8 @@ UNITS = ["km", "m", "cm", "mm", "kg", "g", "mg", "l", "ml", "s", "min", "h", "mp
          "days", "weeks", "years", "metres", "meters", "litres", "liters", "grams"]
 #: Words that fill a slot begin with a digit or one of these marks, all others with a letter.
 _NAME, _UNIT = "\u0001", "\u0002"
+#: In front of capitalized words that begin a sentence and may be names.
+_START = "\u0080"
 
 
 def is_slot(word: Column) -> Column:
@@ -34,34 +36,60 @@ def is_slot(word: Column) -> Column:
 def slot_words(text: Column) -> Column:
     """The lower-case words of a text; names and units carry a mark in front.
 
-    A name is a capitalized word after a word or comma, so the first word of a sentence is
-    none. Separators within numbers are left out.
+    A name is a capitalized word after a word or comma. Other capitalized words, as at the
+    start of a sentence, may be names and carry a mark of their own. Separators within
+    numbers are left out.
     """
     text = F.regexp_replace(text, r"([0-9])[.,](?=[0-9])", "$1")
     text = F.regexp_replace(text, rf"([0-9]) ?(?=(?:{'|'.join(UNITS)})\b)", f"$1 {_UNIT}")
     text = F.regexp_replace(text, r"(?<=[\p{Ll}0-9,] )(?=\p{Lu}\p{Ll})", _NAME)
-    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{_NAME}{_UNIT}]+"), "")
+    text = F.regexp_replace(text, rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}{_NAME}])", _START)
+    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{_NAME}{_UNIT}{_START}]+"), "")
 
 
-def windows(words: Column, size: int, plain: int) -> Column:
-    """Hashes of all windows of ``size`` template words, in order.
+def common_starts(items: DataFrame) -> list[str]:
+    """Words that begin sentences of the items and are no names: they occur in lower case, and never as a name."""
+    word = F.col("word")
+    bare = F.translate(word, _NAME + _START, "")
+    return [r["bare"] for r in items.select(F.explode("words").alias("word")).groupBy(bare.alias("bare")).agg(
+        F.max(word.startswith(_START)).alias("starts"), F.max(word == bare).alias("lower"), F.max(word.startswith(_NAME)).alias("name"))
+        .where("starts and lower and not name").select("bare").collect()]
+
+
+def windows(words: Column, size: int, plain: int, common: list[str]) -> Column:
+    """Place and hash of all windows of ``size`` template words.
 
     Two windows agree if their plain words are equal, their slots are of the same types and
     equal values stand in the same slots. Windows with slots and fewer than ``plain`` plain
     words agree if all their words are equal, numbers and names included.
+
+    Capitalized words that begin a sentence count as plain words. Windows that hold some
+    besides the ``common`` ones come once more with these as names, if ``plain`` plain words
+    are left.
     """
+    starts_as_name = lambda w: w.startswith(_START) & ~w.isin([_START + c for c in common])
+    code = lambda w: F.when(is_slot(w), F.least(F.ascii(w), F.lit(48)).cast("bigint")).otherwise(F.xxhash64(w))
+    hashes = lambda own: grams(F.transform(own, code), size)
     literal = lambda own: grams(F.transform(own, lambda w: F.xxhash64(F.translate(w, _NAME + _UNIT, ""))), size)[0]
+    places = lambda own: F.transform(own, lambda w: F.when(is_slot(w), F.array_position(own, w)).otherwise(0))
+    general = lambda at: F.size(F.array_remove(at, 0)) > size - plain
+    window = lambda i, h: F.struct(i.alias("place"), h.alias("window"))
 
-    def with_slots(words: Column, codes: Column) -> Column:
-        places = lambda own: F.transform(own, lambda w: F.when(is_slot(w), F.array_position(own, w)).otherwise(0))
-        by_slots = lambda own, h: let(places(own), lambda at: F.when(
-            F.size(F.array_remove(at, 0)) > size - plain, literal(own)).otherwise(F.xxhash64(h, at)))
-        return F.transform(grams(codes, size), lambda h, i: let(F.slice(words, i + 1, size), lambda own: F.when(
-            F.exists(own, is_slot), by_slots(own, h)).otherwise(h)))
+    def as_plain(words: Column, found: Column) -> Column:
+        by_slots = lambda own, h: let(places(own), lambda at: F.when(general(at), literal(own)).otherwise(F.xxhash64(h, at)))
+        return F.transform(found, lambda h, i: window(i, let(F.slice(words, i + 1, size), lambda own: F.when(
+            F.exists(own, is_slot), by_slots(own, h)).otherwise(h))))
 
-    code = lambda w: F.when(is_slot(w), F.least(F.ascii(w), F.lit(48)).cast("bigint")).otherwise(F.xxhash64(w))
-    return let(words, lambda ws: let(F.transform(ws, code), lambda cs: F.when(
-        F.exists(ws, is_slot), with_slots(ws, cs)).otherwise(grams(cs, size))))
+    def as_names(words: Column, found: Column) -> Column:
+        named = F.transform(words, lambda w: F.when(starts_as_name(w), F.translate(w, _START, _NAME)).otherwise(F.translate(w, _START, "")))
+        by_slots = lambda own, h: let(places(own), lambda at: F.when(~general(at), F.xxhash64(h, at)))
+        # The hashes of both readings differ just where a window holds such a name.
+        return let(named, lambda ws: F.filter(F.transform(hashes(ws), lambda h, i: window(i, F.when(
+            h != F.get(found, i), by_slots(F.slice(ws, i + 1, size), h)))), lambda x: x["window"].isNotNull()))
+
+    plain_words = lambda ws: F.transform(ws, lambda w: F.translate(w, _START, ""))
+    return let(words, lambda marked: let(plain_words(marked), lambda ws: let(hashes(ws), lambda found: F.when(
+        F.exists(marked, starts_as_name), F.concat(as_plain(ws, found), as_names(marked, found))).otherwise(as_plain(ws, found)))))
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, plain: int = PLAIN) -> DataFrame:
@@ -77,13 +105,14 @@ def find_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, plain:
         F.col("doc_id").cast("long").alias("doc_id"), tables.text_key(F.col("text")).alias("text_key"), "text")
     items = tables.written(benchmark.where("text is not null").select("item_id", slot_words(F.col("text")).alias("words"))
                            .distinct().withColumn("n", F.least(F.size("words"), F.lit(size))).where("n > 0"), "benchmark-items")
+    common = common_starts(items)
     found = docs.sparkSession.createDataFrame([], "doc_id long, text_key long, item_id long, shift int, place int, n int")
     for n in sorted(r["n"] for r in items.select("n").distinct().collect()):  # at most size lengths
         sought = tables.written(items.where(F.col("n") == n).select(
-            "item_id", F.posexplode(windows(F.col("words"), n, plain)).alias("item_place", "window")), "benchmark-windows")
+            "item_id", F.inline(windows(F.col("words"), n, plain, common)).alias("item_place", "window")), "benchmark-windows")
         if sought.count() <= BROADCAST_WINDOWS:
             sought = F.broadcast(sought)
-        own = docs.select("doc_id", "text_key", F.posexplode(windows(slot_words(F.col("text")), n, plain)).alias("place", "window"))
+        own = docs.select("doc_id", "text_key", F.inline(windows(slot_words(F.col("text")), n, plain, common)).alias("place", "window"))
         found = found.union(own.join(sought, "window").select(
             "doc_id", "text_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift"), "place", F.lit(n)))
     return (found.groupBy("doc_id", "text_key", "item_id", "shift").agg((F.max("place") - F.min("place") + F.max("n")).alias("n_words"))

@@ -107,6 +107,14 @@ def test_short_and_numeric_benchmark_items_are_found_word_for_word(docs, spark):
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_items(frame, benchmark).collect()} == {(i, i) for i in items}
 
 
+def test_benchmark_items_are_found_with_other_names_where_sentences_begin(docs, spark):
+    item = "Tom has 12 apples. Mary has 5 apples. How many in total?"
+    frame = docs([(1, "Bill has 7 apples. Anna has 9 apples. How many in total?"), (2, f"Before. {item} After."),
+                  (3, "Bill has 7 apples. Anna has 9 pears. How many in total?"), (4, "so Grace has 1 apples. Will has 2 apples. How many in total?")])
+    benchmark = spark.createDataFrame([(7, item), (8, "Say how many apples a farmer has who sells some of them.")], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_items(frame, benchmark).collect()} == {(1, 7), (2, 7), (4, 7)}
+
+
 def test_bpe_equals_the_tokenizers_library(docs):
     from tokenizers import Tokenizer
     spec = bpe.tokenizer_file()

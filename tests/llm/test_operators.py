@@ -75,6 +75,13 @@ def test_repeated_lines_match_a_comparison_of_all_lines(docs):
     assert line_dedup.repeated_lines(docs([])).count() == 0
 
 
+def test_repeated_lines_are_found_whatever_the_white_space(docs):
+    cells = prose(16, 40).split()
+    frame = docs([(1, "one short line\nanother one\n" + "\t".join(cells)), (2, "one short line\r\n\r\nnew text\r\n\r\n\t\n\t\nanother one\u00a0\r\n"),
+                  (3, "\t".join(["changed", *cells[1:]]))])
+    assert {r["doc_id"]: r["removed"] for r in line_dedup.repeated_lines(frame).collect()} == {2: [0, 6], 3: [0]}
+
+
 def test_repeated_passages_match_a_comparison_of_all_windows(docs):
     shared, size = prose(6, 30), 60
     texts = {1: "ab" * 80, 2: prose(7, 20) + shared + prose(8, 5), 3: shared[20:] + "é" + prose(9, 20), 4: prose(10, 20), 91: "", 90: None}

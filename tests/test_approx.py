@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
+from topicloom.operators import reports
 from topicloom.operators.features import term_stats
 from topicloom.plans import feature_jobs, text_jobs
 
@@ -52,3 +53,14 @@ def test_top_doc_freq_bounds(spark, scale):
     assert all(abs(got[t] - exact[t]) <= 0.005 * n for t in got)
     assert all(t in got for t, df in exact.items() if df > f100 + 0.01 * n)
     assert all(exact[t] >= f100 - 0.01 * n for t in got)
+
+
+def test_top_doc_freq_of_documents_with_many_distinct_terms(spark):
+    own = F.transform(F.sequence(F.lit(1), F.lit(4000)), lambda i: F.concat_ws("-", "id", i))
+    # The shared terms come last in each partition, after many others.
+    shared = F.filter(F.transform(F.sequence(F.lit(1), F.lit(9)), lambda i: F.when(
+        F.col("id") % 125 >= 125 - 3 * i, F.concat(F.lit("t"), i))), lambda t: t.isNotNull())
+    corpus = spark.range(0, 1000, 1, 8).select(F.concat(own, shared).alias("tokens"))
+    got = {r.term: r.df_estimate for r in reports.approx_top_df(corpus, 9).collect()}
+    assert set(got) == {f"t{i}" for i in range(1, 10)}
+    assert all(abs(got[f"t{i}"] - 24 * i) <= 0.005 * 1000 for i in range(1, 10))

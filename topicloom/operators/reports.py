@@ -92,20 +92,12 @@ def doc_topic_sample(mixtures: DataFrame, k: int, n: int = 20,
     return top.select(doc_col, *[F.col(mixture)[i].alias(f"T{i}") for i in range(k)])
 
 
-# Items a frequent-items sketch tracks per task. Its count error is at most
-# about 3.5 / size of the total weight (documents x distinct terms per
-# document); 2^18 keeps that under 0.5% of the documents for texts of a
-# few hundred distinct terms, in a fixed few MB per task.
-TOP_K_SKETCH_ITEMS = 262_144
-
-
 def approx_top_df(corpus: DataFrame, n: int, tokens_col: str = "tokens") -> DataFrame:
-    """(term, df_estimate) for the ~``n`` terms in most documents, in one pass.
+    """(term, df_estimate) for the ``n`` terms in most documents, ties by term.
 
-    Each document contributes its distinct terms once to a mergeable
-    frequent-items sketch; sketches merge partially before the final step.
+    The counts are exact, however many distinct terms the documents hold. They
+    are summed in each task first, so a term leaves a task once.
     """
     t = corpus.select(F.explode(F.array_distinct(tokens_col)).alias("term"))
-    agg = t.agg(F.expr(f"approx_top_k(term, {int(n)}, {TOP_K_SKETCH_ITEMS})").alias("top"))
-    return agg.select(F.explode("top").alias("x")).select(
-        F.col("x.item").alias("term"), F.col("x.count").cast("double").alias("df_estimate"))
+    counts = t.groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("df_estimate"))
+    return counts.orderBy(F.desc("df_estimate"), "term").limit(n)

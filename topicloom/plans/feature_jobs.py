@@ -161,14 +161,7 @@ def approx_distinct_terms_by_site(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_top_doc_freq(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """The ``n`` terms in most documents, from mergeable count-min sketches.
-
-    Every task folds its (doc, term) pairs into a count-min sketch (width
-    ``ceil(e / eps)``, depth 5) and the sketches are merged in a tree, one
-    pass and fixed memory. Candidates are the terms whose estimate reaches
-    the n-th largest estimate minus the sketch error, found with the same
-    bounded sketch; their estimates are reported.
-    """
+    """The ``n`` terms in most documents with their exact numbers of documents."""
     return rep.approx_top_df(_corpus(spark, data_dir), n)
 
 

@@ -1,24 +1,12 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables."""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["articles", "article_edits", "sites", "stopword_lists", "run_configs"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(data_root(), sf)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -34,45 +22,3 @@ def spark():
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     yield s
-
-
-def duck(data_dir: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v, digits: int = 6):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.{digits}g}") if v != 0 else 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, dict):
-        return tuple(_norm(x, digits) for x in v.values())
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of_spark(df, digits: int = 9):
-    return sorted((tuple(_norm(x, digits) for x in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql: str, digits: int = 9):
-    return sorted((tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall()),
-                  key=repr)
-
-
-def assert_same_rows(spark_df, con, sql: str, digits: int = 9):
-    got = rows_of_spark(spark_df, digits)
-    want = rows_of_duck(con, sql, digits)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from topicloom.operators import reports
 from topicloom.operators.features import term_stats
 from topicloom.plans import feature_jobs, text_jobs

@@ -10,7 +10,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from topicloom.config import BASELINE, RunConfig
 from topicloom.operators import lda
 from topicloom.plans import model_jobs

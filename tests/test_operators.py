@@ -171,7 +171,7 @@ def test_corpus_prepare_writes_table_and_counts(spark):
     import glob
     import json
 
-    from conftest import sf_dir
+    from table_checks import sf_dir
     from topicloom.plans import feature_jobs, text_jobs
 
     data = sf_dir("sf0.01")

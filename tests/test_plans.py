@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from topicloom.plans import feature_jobs, text_jobs
 
 

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from topicloom.operators import corpus as cp
 from topicloom.plans import feature_jobs
 from topicloom.sources import stopwords as sw

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import shutil
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from topicloom.plans import feature_jobs, stream_jobs
 from topicloom.plans.topic_run import release_cached
 

@@ -91,7 +91,7 @@ def test_apply_edits_newest_wins_and_tombstones(spark):
         "title string, text string, lang string, event_time timestamp")
     ev = cp.classify_events(edits)
     reasons = {r.event_id: r.reject_reason for r in ev.collect()}
-    assert reasons[103] == "unknown op" and reasons[104] == "null op" and reasons[100] is None
+    assert reasons[103] == "unknown_op" and reasons[104] == "null_op" and reasons[100] is None
     out = {r.article_id: r for r in cp.apply_edits(snap, ev).collect()}
     assert set(out) == {2, 3}
     assert out[2].revision_id == 23 and out[2].category == "c2"

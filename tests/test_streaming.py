@@ -56,7 +56,7 @@ def test_apply_edits_stream_matches_batch_merge(spark):
     sj.run_apply_edits(spark, src, "*.parquet", snap, work).awaitTermination()
     _land(late.unionByName(early.limit(10)), src, 2, 10)
     sj.run_apply_edits(spark, src, "*.parquet", snap, work).awaitTermination()
-    got = sj.visible_articles(versioned.read_current(spark, f"{work}/table"))
+    got = sj.current_articles(spark, work)
     want = cp.apply_edits(snap, cp.classify_events(edits))
     assert _rows(got) == _rows(want)
 
@@ -71,7 +71,7 @@ def test_term_doc_freq_stream_matches_batch(spark):
     sj.run_term_doc_freq(spark, src, "*.parquet", words, work).awaitTermination()
     _land(b.unionByName(a.limit(15)), src, 2, 10)
     sj.run_term_doc_freq(spark, src, "*.parquet", words, work).awaitTermination()
-    got = versioned.read_current(spark, f"{work}/table").select("term", "tf", "df")
+    got = sj.term_doc_freq(spark, work)
     corpus = feature_jobs._corpus(spark, data)
     from topicloom.operators.features import term_stats
     assert _rows(got) == _rows(term_stats(corpus).select("term", "tf", "df"))

@@ -19,9 +19,9 @@ def dominant_topic(mixture: Column | str) -> Column:
     return (F.array_position(m, F.array_max(m)) - 1).cast("int")
 
 
-def has_terms(mixture: Column | str) -> Column:
-    """True when the mixture is not all zero (the document held some weight)."""
-    return F.coalesce(F.array_max(_col(mixture)) > 0, F.lit(False))
+def holds_terms(features: Column | str) -> Column:
+    """True when a sparse term vector has entries, terms of weight 0 included."""
+    return F.coalesce(F.size(F.unwrap_udt(_col(features))["indices"]) > 0, F.lit(False))
 
 
 def cosine(a: Column | str, b: Column | str) -> Column:

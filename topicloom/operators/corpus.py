@@ -62,12 +62,16 @@ def normalized_op(op: Column | str) -> Column:
     return F.lower(F.trim(F.col(op) if isinstance(op, str) else op))
 
 
+def reject_reason(op: str) -> Column:
+    """Why an event's op can't be applied: null_op, unknown_op, or null if it can."""
+    return (F.when(F.col(op).isNull(), F.lit("null_op"))
+            .when(~normalized_op(op).isin("upsert", "delete"), F.lit("unknown_op")))
+
+
 def classify_events(edits: DataFrame) -> DataFrame:
     """Distinct events with ``op_norm`` and ``reject_reason`` (null for a usable event)."""
-    ev = edits.dropDuplicates(["event_id"]).withColumn("op_norm", normalized_op("op"))
-    reason = (F.when(F.col("op").isNull(), F.lit("null op"))
-              .when(~F.col("op_norm").isin("upsert", "delete"), F.lit("unknown op")))
-    return ev.withColumn("reject_reason", reason)
+    return (edits.dropDuplicates(["event_id"]).withColumn("op_norm", normalized_op("op"))
+            .withColumn("reject_reason", reject_reason("op")))
 
 
 def apply_edits(snapshot: DataFrame, events: DataFrame) -> DataFrame:

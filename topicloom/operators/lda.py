@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.config import RunConfig
-from topicloom.functions.topics import dominant_topic, has_terms
+from topicloom.functions.topics import dominant_topic, holds_terms
 
 
 @dataclass
@@ -99,11 +99,19 @@ def topic_summary(model: LocalLDAModel, vocab_size: int) -> DataFrame:
 
 
 def mixtures(model_or_stages, df: DataFrame, keep: list[str]) -> DataFrame:
-    """Topic mixture per row: ``topic_distribution`` array and ``has_terms``."""
+    """Topic mixture per row: ``topic_distribution`` array and ``has_terms``.
+
+    A document whose vocabulary terms all weigh nothing (they are in every document of the
+    corpus) tells nothing about its topics, so it gets the mean of the model's prior. Without
+    any vocabulary term the mixture is all zero.
+    """
     out = model_or_stages.transform(df)
-    dist = vector_to_array("topicDistribution")
-    return out.select(*keep, dist.alias("topic_distribution")).withColumn(
-        "has_terms", has_terms("topic_distribution"))
+    prior = getattr(model_or_stages, "stages", [model_or_stages])[-1].estimatedDocConcentration().toArray()
+    mean = F.array(*[F.lit(float(p)) for p in prior / prior.sum()])
+    dist = F.col("topic_distribution")
+    return (out.select(*keep, vector_to_array("topicDistribution").alias("topic_distribution"),
+                       holds_terms("features").alias("has_terms"))
+            .withColumn("topic_distribution", F.when(F.col("has_terms") & (F.array_max(dist) <= 0), mean).otherwise(dist)))
 
 
 def scored(model_or_stages, df: DataFrame, keep: list[str]) -> DataFrame:

@@ -7,33 +7,39 @@ from pyspark.sql import functions as F
 
 from topicloom.config import BASELINE
 from topicloom.operators import lda
-from topicloom.plans.topic_run import baseline_corpus, baseline_run, model_home, save_run, saved_model
+from topicloom.plans.topic_run import (TopicRun, baseline_corpus, baseline_run, model_home,
+                                       save_run, saved_model)
 from topicloom.session import new_dir
 from topicloom.sinks import reports as rp
 
 
-def topic_model_run(spark: SparkSession, data_dir: str,
-                    output_dir: str | None = None) -> DataFrame:
-    """End-to-end run with the baseline settings; returns the ranked topic terms.
+def write_reports(spark: SparkSession, run: TopicRun, source: str, out: str) -> DataFrame:
+    """Write a run's model, vocabulary, topics (JSON and CSV) and metrics; returns the ranked terms.
 
-    Writes the model folder (count, IDF and LDA stages), the vocabulary JSON,
-    topics JSON and CSV and the metrics JSON into ``output_dir`` (a fresh
-    folder under the session's work folder when not given). Existing
-    reports there are not replaced: a write into a used folder fails.
+    ``source`` is recorded as the run's input. A write into a used folder fails.
     """
-    out = output_dir or new_dir(spark, "topic-run")
-    cfg = BASELINE.with_paths(f"{data_dir}/articles.parquet", out)
-    run = baseline_run(spark, data_dir, cfg)
+    cfg = run.cfg.with_paths(source, out)
     ranked = run.ranked_terms().persist()
     rp.save_stages(run.stages(), f"{out}/lda_model")
     rp.write_vocabulary_json(run.features.vocab, f"{out}/vocabulary.json")
     rp.write_topics_json(ranked, run_metadata_for(run, cfg), f"{out}/topics.json")
     rp.write_topics_csv(ranked, f"{out}/topics.csv")
-    record = run.metrics(spark).withColumn("config", _config_col(cfg))
-    rp.write_metrics_json(record, f"{out}/metrics.json")
+    rp.write_metrics_json(run.metrics(spark).withColumn("config", _config_col(cfg)), f"{out}/metrics.json")
     return ranked
 
 
+def topic_model_run(spark: SparkSession, data_dir: str,
+                    output_dir: str | None = None) -> DataFrame:
+    """End-to-end run with the baseline settings; returns the ranked topic terms.
+
+    Writes the model folder (count, IDF and LDA stages), the vocabulary JSON,
+    topics JSON and CSV and the metrics JSON into ``output_dir`` (a fresh
+    folder under the session's work folder when not given).
+    """
+    return write_reports(spark, baseline_run(spark, data_dir), f"{data_dir}/articles.parquet",
+                         output_dir or new_dir(spark, "topic-run"))
+
+
 def _config_col(cfg):
     return F.struct(*[F.lit(v).cast(rp.CONFIG_TYPE[k].dataType).alias(k)
                       for k, v in cfg.record().items()])

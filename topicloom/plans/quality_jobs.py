@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicloom.operators import corpus as cp
-from topicloom.operators import lda
-from topicloom.plans.topic_run import baseline_run, saved_model
-from topicloom.sinks import reports as rp
+from topicloom.plans.analysis_jobs import baseline_scores
 from topicloom.sources import tables
 
 # A revision fetched more than this many days after it was made counts as late.
@@ -60,12 +58,7 @@ def feed_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per editorial category, documents per dominant topic and their share (null kept)."""
-    stages = rp.load_stages(f"{saved_model(spark, data_dir)}/stages")
-    run = baseline_run(spark, data_dir)
-    cats = cp.distinct_revisions(tables.articles(spark, data_dir).select(
-        F.col("revision_id").alias("doc_id"), "category"))
-    s = lda.scored(stages, run.corpus.select("doc_id", "tokens"), ["doc_id"]).join(
-        cats, "doc_id")
+    s = baseline_scores(spark, data_dir, ["category"])
     per = s.groupBy("category", "dominant_topic").agg(F.count(F.lit(1)).alias("n_docs"))
     total = F.sum("n_docs").over(Window.partitionBy("category"))
     return per.select("category", "dominant_topic", "n_docs",

@@ -50,7 +50,7 @@ def stream_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_term_doc_freq(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_dir(spark, "stream-termfreq")
     _finish(sj.run_term_doc_freq(spark, data_dir, ARTICLE_FILES, _words(spark, data_dir), work))
-    return versioned.read_current(spark, f"{work}/table").select("term", "tf", "df")
+    return sj.term_doc_freq(spark, work)
 
 
 def stream_score_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,14 @@ def stream_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = cp.snapshot_latest(tables.articles(spark, data_dir))
     work = new_dir(spark, "stream-edits")
     _finish(sj.run_apply_edits(spark, data_dir, EDIT_FILES, snap, work))
-    return sj.visible_articles(versioned.read_current(spark, f"{work}/table"))
+    return sj.current_articles(spark, work)
+
+
+def stream_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change-feed events that can't be applied for their op, with the reason."""
+    work = new_dir(spark, "stream-quarantine")
+    _finish(sj.run_feed_quarantine(spark, data_dir, EDIT_FILES, work))
+    return spark.read.parquet(f"{work}/table")
 
 
 # ---------------------------------------------------------------------------
@@ -91,3 +98,9 @@ SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS total,
        100.0 * count(*) FILTER (WHERE text IS NOT NULL AND length(text) BETWEEN 100 AND 50000)
          / count(*) AS pct_kept
 FROM r GROUP BY 1"""
+
+STREAM_FEED_QUARANTINE_SQL = """SELECT event_id,
+       CASE WHEN op IS NULL THEN 'null_op' ELSE 'unknown_op' END AS reason,
+       article_id, op, revision_id, site_id, title, text, lang, event_time, arrived_at
+FROM (SELECT DISTINCT ON (event_id) * FROM article_edits)
+WHERE op IS NULL OR lower(trim(op)) NOT IN ('upsert', 'delete')"""

@@ -18,7 +18,8 @@ from topicloom.config import BASELINE, RunConfig
 from topicloom.operators import features as ft
 from topicloom.operators import lda
 from topicloom.operators.tokens import prepare_corpus
-from topicloom.session import app_dir, data_key, files_key, path_exists, write_marker
+from topicloom.session import data_key, files_key
+from topicloom.sinks import model_store
 from topicloom.sinks import reports as rp
 from topicloom.sources import stopwords as sw
 from topicloom.sources import tables
@@ -128,7 +129,7 @@ def table_state(spark: SparkSession, data_dir: str) -> str:
     return data_key(data_dir) + "-" + files_key(spark, [f"{data_dir}/{t}.parquet" for t in ("articles", "stopword_lists")])
 
 
-BASELINE_KEEP = ("site_id", "lang", "revised_at")
+BASELINE_KEEP = ("article_id", "site_id", "lang", "category", "revised_at")
 
 
 def baseline_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ft.Features, int]:
@@ -162,59 +163,29 @@ def baseline_run(spark: SparkSession, data_dir: str, cfg: RunConfig = BASELINE)
 
 
 def model_home(spark: SparkSession, data_dir: str, name: str = "baseline") -> str:
-    """Folder of the saved model of an input folder."""
-    return f"{app_dir(spark)}/models/{table_state(spark, data_dir)}/{name}"
+    """Home of the versions of one model of an input folder, as its files are now."""
+    return f"{model_store.models_root(spark)}/{table_state(spark, data_dir)}/{name}"
 
 
-def save_run(spark: SparkSession, run: TopicRun, folder: str, extra=None) -> None:
-    """Save stages, vocabulary and the run record (and ``extra(folder)``); marker last."""
-    # the folder belongs to this application (see model_home); replacing is safe
-    rp.save_stages(run.stages(), f"{folder}/stages")
-    rp.write_vocabulary_json(run.features.vocab, f"{folder}/vocabulary", overwrite=True)
-    rp.write_metrics_json(run.metrics(spark), f"{folder}/metrics", overwrite=True)
-    if extra is not None:
-        extra(folder)
-    write_marker(spark, f"{folder}/_COMPLETE")
+def save_run(spark: SparkSession, run: TopicRun, home: str, extra=None) -> str:
+    """Publish a run's stages, vocabulary and record (and what ``extra(folder)`` writes) as the next version."""
+    def write(folder: str) -> None:
+        rp.save_stages(run.stages(), f"{folder}/stages", overwrite=False)
+        rp.write_vocabulary_json(run.features.vocab, f"{folder}/vocabulary")
+        rp.write_metrics_json(run.metrics(spark), f"{folder}/metrics")
+        if extra is not None:
+            extra(folder)
+
+    return model_store.publish(spark, home, write)
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the baseline model of ``data_dir``; fits and saves it when missing."""
-    folder = model_home(spark, data_dir)
-    if not path_exists(spark, f"{folder}/_COMPLETE"):
-        save_run(spark, baseline_run(spark, data_dir), folder)
-    return folder
-
-
-def published_versions(spark: SparkSession, home: str) -> list[int]:
-    """Finished model versions under ``home`` (their ``_COMPLETE`` marker exists)."""
-    if not path_exists(spark, home):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(home)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit() and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMPLETE")):
-            out.append(int(name[1:]))
-    return sorted(out)
-
-
-def publish_version(spark: SparkSession, home: str, run: TopicRun, extra=None) -> str:
-    """Write a run as the next version under ``home``; readers take the newest finished one.
-
-    The version counts as published only once its ``_COMPLETE`` marker is
-    written last, so the previous version stays the one read until then.
+    """Folder of the newest baseline model of ``data_dir``, whichever application saved it.
+
+    Only if there is none, a model is fitted and published.
     """
-    done = published_versions(spark, home)
-    n = (done[-1] if done else 0) + 1
-    folder = f"{home}/v{n:06d}"
-    while path_exists(spark, folder):
-        n += 1
-        folder = f"{home}/v{n:06d}"
-    save_run(spark, run, folder, extra)
-    return folder
+    home = model_home(spark, data_dir)
+    return model_store.latest(spark, home) or save_run(spark, baseline_run(spark, data_dir), home)
 
 
 def release_cached(spark: SparkSession, data_dir: str | None = None) -> None:

@@ -94,14 +94,14 @@ def _metadata_col(metadata: dict):
             fields.append(F.date_format(F.current_timestamp(),
                                         "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias(k))
         else:
-            fields.append(F.lit(v).alias(k))
+            fields.append(F.lit(v).cast("double").alias(k) if v is None else F.lit(v).alias(k))
     return F.struct(*fields)
 
 
 def write_topics_json(ranked: DataFrame, metadata: dict, path: str,
                       overwrite: bool = False) -> None:
-    """Topics with run metadata as one JSON document."""
-    topics_document(ranked, metadata).coalesce(1).write.mode(_mode(overwrite)).json(path)
+    """Topics with run metadata as one JSON document; unknown metadata is null."""
+    topics_document(ranked, metadata).coalesce(1).write.mode(_mode(overwrite)).json(path, ignoreNullFields=False)
 
 
 def read_topics_json(spark: SparkSession, path: str) -> DataFrame:

@@ -101,24 +101,26 @@ def run_retention_daily(spark: SparkSession, source_dir: str, pattern: str, work
     return _start(w, f"{work_dir}/checkpoint", trigger_once)
 
 
+def summed_terms(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(F.sum("tf").cast("long").alias("tf"), F.sum("df").cast("long").alias("df"))
+
+
 def run_term_doc_freq(spark: SparkSession, source_dir: str, pattern: str,
                       stopwords: Sequence[str], work_dir: str,
                       trigger_once: bool = True) -> StreamingQuery:
-    """Running (term, tf, df) over distinct kept revisions; one table version per batch."""
-    arts = file_stream(spark, source_dir, pattern, ARTICLES_SCHEMA)
-    docs = tokenized_articles(arts, stopwords)
-    table = f"{work_dir}/table"
+    """Running (term, tf, df) over distinct kept revisions, read with ``term_doc_freq``."""
+    docs = tokenized_articles(file_stream(spark, source_dir, pattern, ARTICLES_SCHEMA), stopwords)
 
     def update(batch: DataFrame, epoch: int) -> None:
-        delta = ft.term_stats(batch)
-        prev = versioned.read_before(batch.sparkSession, table, epoch + 1)
-        both = delta if prev is None else prev.unionByName(delta)
-        new = both.groupBy("term").agg(F.sum("tf").cast("long").alias("tf"),
-                                       F.sum("df").cast("long").alias("df"))
-        versioned.write_version(new, table, epoch + 1)
-
-    w = docs.writeStream.foreachBatch(update)
-    return _start(w, f"{work_dir}/checkpoint", trigger_once)
+        versioned.append_log(ft.term_stats(batch), f"{work_dir}/table", epoch + 1, summed_terms)
+
+    return _start(docs.writeStream.foreachBatch(update), f"{work_dir}/checkpoint", trigger_once)
+
+
+def term_doc_freq(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The current counts of ``run_term_doc_freq``."""
+    found = versioned.read_log(spark, f"{work_dir}/table", summed_terms)
+    return spark.createDataFrame([], "term string, tf long, df long") if found is None else found.select("term", "tf", "df")
 
 
 def upsert_events(edits: DataFrame, stopwords: Sequence[str]) -> DataFrame:
@@ -159,69 +161,86 @@ def run_topic_counts_daily(spark: SparkSession, source_dir: str, pattern: str,
     return _start(w, f"{work_dir}/checkpoint", trigger_once)
 
 
-STATE_EXTRA = ["win_src", "win_event_id", "deleted"]
+def snapshot_changes(snapshot: DataFrame) -> DataFrame:
+    """The articles of a snapshot, as changes that any event of the same time overrides."""
+    return snapshot.select(*[c for c in cp.SNAPSHOT_COLUMNS if c != "revised_at"],
+                           F.col("revised_at").alias("updated_at"), F.lit(0).alias("win_src"),
+                           F.lit(None).cast("long").alias("win_event_id"), F.lit(False).alias("deleted"))
 
 
-def initial_state(snapshot: DataFrame) -> DataFrame:
-    """Merge state seeded from a snapshot: every article, no tombstones yet."""
-    return snapshot.select(*[c for c in cp.SNAPSHOT_COLUMNS if c != "revised_at"],
-                           F.col("revised_at").alias("updated_at"),
-                           F.lit(0).alias("win_src"),
-                           F.lit(None).cast("long").alias("win_event_id"),
-                           F.lit(False).alias("deleted"))
+def event_changes(events: DataFrame) -> DataFrame:
+    """The usable ones of classified events, as changes."""
+    return events.where(F.col("reject_reason").isNull()).select(
+        "article_id", "revision_id", "site_id", "title", "text", "lang",
+        F.lit(None).cast("string").alias("category"), F.col("event_time").alias("updated_at"),
+        F.lit(1).alias("win_src"), F.col("event_id").alias("win_event_id"),
+        (F.col("op_norm") == "delete").alias("deleted"))
 
 
-def merge_state(state: DataFrame, events: DataFrame) -> DataFrame:
-    """Apply classified events to the merge state; deletes stay as tombstones.
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """The newest change of each article; deletes stay, so that late, older events can't undo them.
 
-    Keeping the winning (time, source, event_id) and tombstones in the state
-    makes the merge order-free: a late, older event never overrides a newer
-    change, and a repeated event changes nothing.
+    Only snapshots know an article's category, so it is kept whatever change wins.
     """
-    valid = events.where(F.col("reject_reason").isNull())
-    cur = state.select(
-        "article_id", F.col("updated_at").alias("t"), F.col("win_src").alias("src"),
-        F.col("win_event_id").alias("event_id"),
-        F.when(F.col("deleted"), F.lit("delete")).otherwise(F.lit("keep")).alias("op_norm"),
-        "revision_id", "site_id", "title", "text", "lang", "category", F.lit(1).alias("is_state"))
-    evs = valid.select(
-        "article_id", F.col("event_time").alias("t"), F.lit(1).alias("src"), "event_id",
-        "op_norm", "revision_id", "site_id", "title", "text", "lang",
-        F.lit(None).cast("string").alias("category"), F.lit(0).alias("is_state"))
-    cands = cur.unionByName(evs)
-    payload = F.struct("t", "src", "event_id", "op_norm", "revision_id", "site_id", "title",
-                       "text", "lang")
-    win = cands.groupBy("article_id").agg(
-        F.max_by(payload, F.struct("t", "src", "event_id")).alias("w"),
-        F.max(F.when(F.col("is_state") == 1, F.col("category"))).alias("category"))
-    return win.select("article_id", "w.revision_id", "w.site_id", "w.title", "w.text", "w.lang",
-                      "category", F.col("w.t").alias("updated_at"),
-                      F.col("w.src").alias("win_src"), F.col("w.event_id").alias("win_event_id"),
-                      (F.col("w.op_norm") == "delete").alias("deleted"))
+    own = [c for c in changes.columns if c not in ("article_id", "category")]
+    return changes.groupBy("article_id").agg(
+        F.max_by(F.struct(*own), F.struct("updated_at", "win_src", "win_event_id")).alias("w"),
+        F.max("category").alias("category")).select("article_id", "w.*", "category").select(*changes.columns)
 
 
 def run_apply_edits(spark: SparkSession, source_dir: str, pattern: str, snapshot: DataFrame,
                     work_dir: str, trigger_once: bool = True) -> StreamingQuery:
-    """Keep ``work_dir/table`` equal to the snapshot merged with every event so far."""
+    """Merge every event so far into a snapshot; read with ``current_articles``.
+
+    A batch writes its own changes only. Events without a usable op go to a quarantine, read
+    with ``quarantined_events``.
+    """
     edits = file_stream(spark, source_dir, pattern, EDITS_SCHEMA)
-    table = f"{work_dir}/table"
-    quarantine = f"{work_dir}/quarantine"
-    # version 0 is the starting snapshot; micro-batch e writes version e + 1
-    versioned.write_version(initial_state(snapshot), table, 0)
+    versioned.write_version(snapshot_changes(snapshot), f"{work_dir}/table/merged", 0)
 
     def update(batch: DataFrame, epoch: int) -> None:
-        s = batch.sparkSession
-        ev = cp.classify_events(batch).persist()
-        versioned.write_version(
-            ev.where(F.col("reject_reason").isNotNull()).drop("op_norm"), quarantine, epoch)
-        prev = versioned.read_before(s, table, epoch + 1)
-        versioned.write_version(merge_state(prev, ev), table, epoch + 1)
-        ev.unpersist()
+        events = cp.classify_events(batch).persist()
+        versioned.write_version(events.where("reject_reason is not null").drop("op_norm"), f"{work_dir}/quarantine", epoch)
+        versioned.append_log(newest_changes(event_changes(events)), f"{work_dir}/table", epoch + 1, newest_changes)
+        events.unpersist()
+
+    return _start(edits.writeStream.foreachBatch(update), f"{work_dir}/checkpoint", trigger_once)
+
+
+def current_articles(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The live articles of ``run_apply_edits``."""
+    return versioned.read_log(spark, f"{work_dir}/table", newest_changes).where("not deleted").select(*cp.MERGED_COLUMNS)
 
-    w = edits.writeStream.foreachBatch(update)
-    return _start(w, f"{work_dir}/checkpoint", trigger_once)
 
+def quarantined_events(spark: SparkSession, work_dir: str) -> DataFrame:
+    """All events that ``run_apply_edits`` rejected so far, each once, with ``reject_reason``."""
+    found = versioned.read_all(spark, f"{work_dir}/quarantine")
+    if found is None:
+        return cp.classify_events(spark.createDataFrame([], EDITS_SCHEMA)).drop("op_norm")
+    return found.dropDuplicates(["event_id"])
 
-def visible_articles(state: DataFrame) -> DataFrame:
-    """The merged corpus table: live articles only."""
-    return state.where(~F.col("deleted")).select(*cp.MERGED_COLUMNS)
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_feed_quarantine(spark: SparkSession, source_dir: str, pattern: str, work_dir: str,
+                        trigger_once: bool = True) -> StreamingQuery:
+    """Append rejected change-feed events, as delivered, to ``work_dir/table`` with their reason.
+
+    An event counts once, however often and late it is delivered. What is remembered for that
+    are the ids of rejected events, kept on the executors' disks rather than in their memory.
+    """
+    edits = file_stream(spark, source_dir, pattern, EDITS_SCHEMA)
+    bad = (edits.withColumn("reason", cp.reject_reason("op")).where("reason is not null")
+           .dropDuplicates(["event_id"]).select(*QUARANTINE_COLUMNS))
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        w = bad.writeStream.format("parquet").option("path", f"{work_dir}/table").outputMode("append")
+        return _start(w, f"{work_dir}/checkpoint", trigger_once)
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
+QUARANTINE_COLUMNS = ["event_id", "reason", *[f.name for f in EDITS_SCHEMA if f.name != "event_id"]]

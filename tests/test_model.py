@@ -176,6 +176,18 @@ def test_full_run_writes_every_report(spark, tmp_path):
     assert os.path.isdir(f"{out}/lda_model/stages")
 
 
+def test_document_of_terms_found_everywhere_gets_the_prior(spark):
+    corpus = spark.createDataFrame([(i, ["every", "word%d" % (i % 3)]) for i in range(30)] + [(99, ["every"]), (100, ["new"])],
+                                   "doc_id long, tokens array<string>")
+    cfg = RunConfig(num_topics=2, max_iterations=3, min_df=2, min_tokens=0, subsampling_rate=1.0)
+    run = run_on_corpus(corpus.where("doc_id < 100"), cfg, 0, evaluate=False)
+    got = {r.doc_id: r for r in lda.scored(run.stages(), corpus, ["doc_id"]).collect()}
+    prior = run.model.estimatedDocConcentration().toArray()
+    assert got[99].has_terms and got[99].topic_distribution == pytest.approx(list(prior / prior.sum()))
+    assert not got[100].has_terms and got[100].topic_distribution == [0.0, 0.0] and got[100].dominant_topic == 0
+    run.release()
+
+
 def test_release_cached_unpersists_the_baseline(spark):
     from topicloom.plans.topic_run import baseline_corpus, release_cached
     corpus, _, _ = baseline_corpus(spark, sf_dir("odd"))

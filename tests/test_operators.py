@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from topicloom.functions.topics import dominant_topic, has_terms
+from topicloom.functions.topics import dominant_topic, holds_terms
 from topicloom.operators import corpus as cp
 from topicloom.operators import reports as rep
 from topicloom.sinks import reports as rp
@@ -19,14 +19,20 @@ from topicloom.sources.stopwords import stopword_union
 def test_dominant_topic_ties_and_zeros(spark):
     df = spark.createDataFrame([(1, [.1, .7, .2]), (2, [.4, .4, .2]), (3, [0.0, 0.0, 0.0])],
                                "doc_id int, topic_distribution array<double>")
-    got = {r.doc_id: (r.d, r.h) for r in df.select(
-        "doc_id", dominant_topic("topic_distribution").alias("d"),
-        has_terms("topic_distribution").alias("h")).collect()}
-    assert got == {1: (1, True), 2: (0, True), 3: (0, False)}
+    got = {r.doc_id: r.d for r in df.select("doc_id", dominant_topic("topic_distribution").alias("d")).collect()}
+    assert got == {1: 1, 2: 0, 3: 0}
     dom = rep.topic_dominance(rep.with_dominant_topic(df)).collect()
     assert [(r.dominant_topic, r.n_docs) for r in dom] == [(0, 2), (1, 1)]
 
 
+def test_terms_of_weight_zero_count_as_terms(spark):
+    from pyspark.ml.linalg import Vectors
+
+    rows = [(1, Vectors.sparse(3, [0], [0.0])), (2, Vectors.sparse(3, [], [])), (3, Vectors.sparse(3, [1, 2], [1.0, 2.0]))]
+    df = spark.createDataFrame(rows, ["doc_id", "features"])
+    assert {r[0]: r[1] for r in df.select("doc_id", holds_terms("features")).collect()} == {1: True, 2: False, 3: True}
+
+
 def test_ranked_terms_and_wordcloud(spark):
     desc = spark.createDataFrame([(0, [2, 0], [.5, .3])],
                                  "topic_id int, term_ids array<int>, weights array<double>")
@@ -179,8 +185,8 @@ def test_corpus_prepare_writes_table_and_counts(spark):
     kept = out.count()
     paths = out.inputFiles()
     folder = os.path.dirname(paths[0].replace("file://", ""))
-    report = glob.glob(f"{folder}-report/part-*.json")
-    rec = json.loads(open(report[0]).read())
+    report = "".join(open(f).read() for f in glob.glob(f"{folder}-report/part-*.json"))
+    rec = json.loads(report)
     ret = text_jobs.retention_report(spark, data).first()
     assert (rec["total"], rec["kept"], rec["dropped"]) == (ret.total, ret.kept, ret.dropped)
     assert rec["kept_after_tokens"] == kept

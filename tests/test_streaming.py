@@ -100,3 +100,44 @@ def test_streamed_scores_equal_batch_scores(spark):
     daily = stream_jobs.stream_topic_counts_daily(spark, data)
     scored = lifecycle_jobs.score_new_texts(spark, data).where("has_terms")
     assert daily.agg(F.sum("n_events")).first()[0] == scored.count()
+
+
+def test_quarantine_keeps_rejects_of_all_batches_once(spark, tmp_path):
+    from topicloom.plans.stream_jobs import STREAM_FEED_QUARANTINE_SQL
+    from table_checks import assert_same_rows, duck
+
+    data = sf_dir("odd")
+    edits = tables.article_edits(spark, data)
+    src, work = str(tmp_path / "in"), str(tmp_path / "work")
+    os.mkdir(src)
+    first, rest = edits.randomSplit([0.5, 0.5], seed=4)
+    _land(first, src, 2, 0)
+    sj.run_feed_quarantine(spark, src, "*.parquet", work).awaitTermination()
+    _land(rest.unionByName(first), src, 2, 10)  # all of the first events are delivered again
+    sj.run_feed_quarantine(spark, src, "*.parquet", work).awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{work}/table"), duck(data), STREAM_FEED_QUARANTINE_SQL)
+
+
+def test_rejects_of_the_merge_stay_over_batches(spark, tmp_path):
+    data = sf_dir("odd")
+    edits = tables.article_edits(spark, data)
+    src, work = str(tmp_path / "in"), str(tmp_path / "work")
+    os.mkdir(src)
+    snap = cp.snapshot_latest(tables.articles(spark, data))
+    for start, part in enumerate(edits.randomSplit([0.5, 0.5], seed=4)):
+        _land(part, src, 1, start)
+        sj.run_apply_edits(spark, src, "*.parquet", snap, work).awaitTermination()
+    rejected = cp.classify_events(edits).where("reject_reason is not null")
+    assert _rows(sj.quarantined_events(spark, work).select("event_id")) == _rows(rejected.select("event_id"))
+
+
+def test_log_merges_changes_and_compacts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_EVERY", 3)
+    folder = str(tmp_path / "log")
+    assert versioned.read_log(spark, folder, sj.summed_terms) is None
+    for version in [1, 2, 2, 3, 4]:  # a repeated batch adds nothing
+        delta = spark.createDataFrame([("all", 2, 1), (f"t{version}", 1, 1)], "term string, tf long, df long")
+        versioned.append_log(delta, folder, version, sj.summed_terms)
+    assert _rows(versioned.read_log(spark, folder, sj.summed_terms)) == [("all", 8, 4), *((f"t{v}", 1, 1) for v in (1, 2, 3, 4))]
+    assert list(versioned.finished_versions(spark, f"{folder}/merged")) == [3]
+    assert all(spark.read.parquet(p).count() == 2 for p in versioned.finished_versions(spark, f"{folder}/changes").values())

@@ -169,3 +169,20 @@ def test_examples_and_shifts_keep_their_laws(spark):
     shares = {a: scores[i].topic_distribution for a, i in latest.items() if i in scores}
     examples = {(r.topic_id, r["rank"]): r.article_id for r in analysis_jobs.topic_example_articles(spark, data).collect()}
     assert examples == {(t, n + 1): a for t in range(20) for n, (_, a) in enumerate(sorted((-s[t], a) for a, s in shares.items())[:10])}
+
+
+def test_refreshed_topics_are_matched_one_to_one(spark, monkeypatch):
+    from topicloom.plans import lifecycle_jobs
+
+    data = sf_dir("sf0.01")
+    match = lifecycle_jobs.topic_alignment(spark, data).collect()
+    assert sorted(r.old_topic for r in match) == sorted(r.new_topic for r in match) == list(range(20))
+    review = lifecycle_jobs.topic_refresh_review(spark, data).collect()
+    refreshed = rp.read_metrics_json(spark, f"{lifecycle_jobs._refreshed_model(spark, data)}/metrics").first()
+    assert len({r.article_id for r in review}) == len(review) == refreshed.num_docs
+    assert all(r.moved == (r.old_topic != r.new_topic) for r in review)
+
+    monkeypatch.setattr(analysis_jobs, "OTHER_SEEDS", (42, 43))
+    rows = analysis_jobs.topic_stability(spark, data).collect()
+    assert all(r.matched_topic == r.topic_id and r.similarity == pytest.approx(1) for r in rows if r.seed == 42)
+    assert sorted(r.matched_topic for r in rows if r.seed == 43) == list(range(20))

@@ -96,6 +96,7 @@ def test_saved_stages_score_identically(spark):
 def test_incremental_update_moves_mass_to_new_words(spark, tmp_path):
     import numpy as np
     from pyspark.ml.clustering import LocalLDAModel
+    from pyspark.ml.linalg import Vectors
 
     from topicloom.operators import lda_update as up
 
@@ -112,15 +113,15 @@ def test_incremental_update_moves_mass_to_new_words(spark, tmp_path):
     data = spark.read.parquet(f"{path}/data").first()
     ids = {t: i for i, t in enumerate(run.features.terms)}
     new = spark.createDataFrame(
-        [(9000 + i, [ids[w] for w in groups[0][:5]], [3.0] * 5) for i in range(20)],
-        "doc_id long, term_ids array<int>, counts array<double>")
+        [(9000 + i, Vectors.sparse(len(ids), {ids[w]: 3.0 for w in groups[0][:5]})) for i in range(20)],
+        ["doc_id", "features"])
     lam0 = run.model.topicsMatrix().toArray().T
-    same, n0 = up.update_model(spark, run.model, new.limit(0), 120, 20,
-                               float(data["topicConcentration"]), float(data["gammaShape"]))
+    same, n0 = up.update_model(run.model, new.limit(0), 120, 20, float(data["topicConcentration"]))
     assert n0 == 0 and np.array_equal(same, lam0)
-    lam, n = up.update_model(spark, run.model, new, 140, 20,
-                             float(data["topicConcentration"]), float(data["gammaShape"]))
+    lam, n = up.update_model(run.model, new, 140, 20, float(data["topicConcentration"]))
     assert n == 20
+    counts = {r.term_id: sum(r.counts) for r in up.topic_counts(run.model, new).collect()}
+    assert counts == pytest.approx({ids[w]: 60.0 for w in groups[0][:5]})
     hot = [ids[w] for w in groups[0][:5]]
     topic = int(np.argmax(lam0[:, hot].sum(axis=1)))
     share0 = lam0[topic, hot].sum() / lam0[topic].sum()

@@ -1,132 +1,61 @@
-"""One online variational Bayes step that updates a saved LDA model with new documents.
+"""Updates a saved LDA model with new documents, without fitting it again.
 
-Spark's LDA cannot resume from a fitted model, so the update step of online
-LDA (Hoffman, Blei and Bach 2010) is applied here directly:
+The model says how likely each topic of a new document is, and how likely each word is in a
+topic. Together they split every word's weight over the topics; summed over the new
+documents, the topics move towards these counts by one step of online LDA (Hoffman, Blei and
+Bach 2010):
 
-    E-step (executors): for each new document, fit its topic proportions
-        against exp(E[log beta]) and add its expected topic-term counts;
-    M-step (driver):    lambda <- (1 - rho) lambda + rho (eta + D / |S| stats),
-        rho = (tau0 + t) ** -kappa, t the number of updates so far.
+    topics <- (1 - rho) topics + rho (eta + D / |S| counts),   rho = (tau0 + t) ** -kappa,
 
-exp(E[log beta]) is k x V (bounded by the vocabulary cap) and is broadcast;
-each task emits only the statistics of the terms its documents hold, which
-Spark sums per (topic, term). The result is written as an ordinary saved
-LDA model folder that ``LocalLDAModel.load`` reads.
+for |S| new documents of D in all and t updates so far. The counts are one row for each term
+of the capped vocabulary; only these reach the driver.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import LocalLDAModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from topicloom.operators import lda
 
-def _expectation_fn():
-    """Dirichlet E[log x] of rows, as a self-contained function shipped to workers."""
-    import numpy as np_
 
-    def digamma(x):
-        # recurrence up to 6, then the asymptotic series (about 1e-12 accurate for x > 0)
-        x = np_.asarray(x, dtype=float).copy()
-        out = np_.zeros_like(x)
-        small = x < 6.0
-        while small.any():
-            out[small] -= 1.0 / x[small]
-            x[small] += 1.0
-            small = x < 6.0
-        inv = 1.0 / x
-        inv2 = inv * inv
-        series = inv2 * (1.0 / 12 - inv2 * (1.0 / 120 - inv2 * (1.0 / 252 - inv2 * (
-            1.0 / 240 - inv2 / 132))))
-        return out + np_.log(x) - 0.5 * inv - series
+def topic_counts(model: LocalLDAModel, docs: DataFrame) -> DataFrame:
+    """(term_id, counts): each term's weight in ``docs``, split over the model's topics.
 
-    def expectation(m):
-        return digamma(m) - digamma(m.sum(axis=-1, keepdims=True))
-
-    return expectation
-
-
-_dirichlet_expectation = _expectation_fn()
-
-
-def document_stats(docs: DataFrame, exp_elog_beta, alpha: np.ndarray,
-                   gamma_shape: float, max_inner: int = 100, tol: float = 1e-3) -> DataFrame:
-    """(topic_id, term_id, value): expected topic-term counts of ``docs``.
-
-    ``docs`` has ``doc_id``, ``term_ids`` array<int> and ``counts`` array<double>.
-    ``exp_elog_beta`` is a broadcast k x V array. Proportions start from a
-    Gamma draw seeded by the document id, so the result is reproducible.
+    ``docs`` has the column ``features`` that the model was fitted on.
     """
-    k = len(alpha)
-    expectation = _expectation_fn()
-
-    def estep(batches):
-        eb = exp_elog_beta.value
-        for pdf in batches:
-            acc: dict[int, np.ndarray] = {}
-            for doc_id, ids, cts in zip(pdf["doc_id"], pdf["term_ids"], pdf["counts"]):
-                ids = np.asarray(ids, dtype=np.int64)
-                if len(ids) == 0:
-                    continue
-                cts = np.asarray(cts, dtype=float)
-                rng = np.random.default_rng(int(doc_id) & 0x7FFFFFFF)
-                gamma = rng.gamma(gamma_shape, 1.0 / gamma_shape, k)
-                eb_d = eb[:, ids]
-                for _ in range(max_inner):
-                    last = gamma
-                    e_theta = np.exp(expectation(gamma))
-                    phinorm = e_theta @ eb_d + 1e-100
-                    gamma = alpha + e_theta * ((cts / phinorm) @ eb_d.T)
-                    if np.mean(np.abs(gamma - last)) < tol:
-                        break
-                e_theta = np.exp(expectation(gamma))
-                phinorm = e_theta @ eb_d + 1e-100
-                contrib = np.outer(e_theta, cts / phinorm)
-                for j, t in enumerate(ids):
-                    a = acc.get(int(t))
-                    acc[int(t)] = contrib[:, j] if a is None else a + contrib[:, j]
-            if acc:
-                terms = np.fromiter(acc.keys(), dtype=np.int64)
-                vals = np.vstack([acc[int(t)] for t in terms])  # len(terms) x k
-                yield pd.DataFrame({
-                    "topic_id": np.tile(np.arange(k, dtype=np.int32), len(terms)),
-                    "term_id": np.repeat(terms.astype(np.int32), k),
-                    "value": vals.reshape(-1)})
-
-    schema = T.StructType([T.StructField("topic_id", T.IntegerType()),
-                           T.StructField("term_id", T.IntegerType()),
-                           T.StructField("value", T.DoubleType())])
-    raw = docs.select("doc_id", "term_ids", "counts").mapInPandas(estep, schema)
-    return raw.groupBy("topic_id", "term_id").agg(F.sum("value").alias("value"))
-
-
-def update_model(spark: SparkSession, model: LocalLDAModel, docs: DataFrame,
-                 corpus_size: int, updates_so_far: int, eta: float, gamma_shape: float,
+    k, size = model.getK(), model.vocabSize()
+    chances = lda.topic_terms(model, size).groupBy("term_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("topic_id", "weight"))), lambda x: x["weight"]).alias("chances"))
+    vector = F.unwrap_udt("features")
+    words = model.transform(docs).select(
+        vector_to_array("topicDistribution").alias("mixture"),
+        F.explode(F.arrays_zip(vector["indices"].alias("term_id"), vector["values"].alias("weight"))).alias("w"))
+    split = words.select("mixture", "w.*").join(chances, "term_id").select(
+        "term_id", "weight", F.zip_with("mixture", "chances", lambda x, y: x * y).alias("parts"))
+    split = split.withColumn("unit", F.try_divide("weight", F.aggregate("parts", F.lit(0.0), lambda s, x: s + x)))
+    sums = split.where("unit is not null").groupBy("term_id").agg(
+        *[F.sum(F.col("parts")[i] * F.col("unit")).alias(f"t{i}") for i in range(k)])
+    return sums.select("term_id", F.array(*[f"t{i}" for i in range(k)]).alias("counts"))
+
+
+def update_model(model: LocalLDAModel, docs: DataFrame, corpus_size: int, updates_so_far: int, eta: float,
                  tau0: float = 1024.0, kappa: float = 0.51) -> tuple[np.ndarray, int]:
-    """New lambda (k x V) after one online step over ``docs``; returns (lambda, |S|)."""
-    lam = model.topicsMatrix().toArray().T.copy()          # k x V
-    k, v = lam.shape
-    alpha = model.estimatedDocConcentration().toArray()
-    n_batch = docs.count()
-    if n_batch == 0:
-        return lam, 0
-    exp_elog_beta = np.exp(_dirichlet_expectation(lam))
-    bc = spark.sparkContext.broadcast(exp_elog_beta)
-    try:
-        stats = document_stats(docs, bc, alpha, gamma_shape).collect()
-    finally:
-        bc.unpersist()
-    sstats = np.zeros((k, v))
-    for r in stats:
-        sstats[r.topic_id, r.term_id] = r.value
-    sstats *= exp_elog_beta
-    rho = (tau0 + updates_so_far + 1) ** (-kappa)
-    new = (1.0 - rho) * lam + rho * (eta + (corpus_size / n_batch) * sstats)
-    return new, n_batch
+    """The topic matrix (k x terms) after one step over ``docs``, and their number."""
+    topics = model.topicsMatrix().toArray().T.copy()
+    n_new = docs.count()
+    if n_new == 0:
+        return topics, 0
+    counts = np.zeros_like(topics)
+    for row in topic_counts(model, docs).toLocalIterator():
+        counts[:, row["term_id"]] = row["counts"]
+    rho = (tau0 + updates_so_far + 1) ** -kappa
+    return (1 - rho) * topics + rho * (eta + corpus_size / n_new * counts), n_new
 
 
 def save_updated(spark: SparkSession, old_path: str, new_path: str, lam: np.ndarray) -> None:

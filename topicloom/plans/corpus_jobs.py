@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicloom import config
 from topicloom.operators import corpus as cp
+from topicloom.operators import history
 from topicloom.session import new_dir
 from topicloom.sources import tables
 
@@ -36,6 +37,33 @@ def corpus_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/corpus")
 
 
+def article_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each article with the time that it was current, written as a table.
+
+    The corpus of a past time T is the rows with valid_from <= T and valid_to null or > T.
+    """
+    own = ["revision_id", "site_id", "title", "text", "lang"]
+    revisions = tables.articles(spark, data_dir).select(
+        "article_id", F.col("revised_at").alias("valid_from"), F.struct(F.lit(0).alias("fed"), F.col("revision_id").alias("id")).alias("change"),
+        F.lit(False).alias("deleted"), *own, F.struct("category").alias("filed")).distinct()
+    events = cp.classify_events(tables.article_edits(spark, data_dir)).where("reject_reason is null").select(
+        "article_id", F.col("event_time").alias("valid_from"), F.struct(F.lit(1).alias("fed"), F.col("event_id").alias("id")).alias("change"),
+        (F.col("op_norm") == "delete").alias("deleted"), *own, F.lit(None).cast("struct<category:string>").alias("filed"))
+    changes = revisions.unionByName(events)
+
+    # The order of changes is worked out without the texts.
+    times = changes.select("article_id", "valid_from", "change", "filed")
+    times = history.with_previous(times, "article_id", "valid_from", "change", F.col("valid_from"), "valid_to", ahead=True)
+    times = history.with_previous(times, "article_id", "valid_from", "change", F.col("filed"), "filed_before")
+    lasting = times.where("valid_to is null or valid_to > valid_from").select(
+        "change", "valid_to", F.coalesce("filed", "filed_before")["category"].alias("category"))
+    versions = changes.where("not deleted").drop("filed").join(lasting, "change").select(
+        "article_id", "valid_from", "valid_to", *own, "category")
+    path = new_dir(spark, "versions")
+    versions.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored run setting with ``valid`` and the first failed rule as ``reason``."""
     rc = tables.run_configs(spark, data_dir)
@@ -82,3 +110,18 @@ RUN_CONFIG_CHECK_SQL = """SELECT run_id, reason IS NULL AS valid, reason FROM (
     WHEN NOT coalesce(vocab_size IS NULL OR vocab_size >= 1, false) THEN 'vocab_size'
     WHEN NOT coalesce(min_tokens >= 0, false) THEN 'min_tokens'
   END AS reason FROM run_configs)"""
+
+ARTICLE_VERSION_HISTORY_SQL = """WITH changes AS (
+  SELECT article_id, revised_at AS t, 0 AS fed, revision_id AS id, false AS deleted, revision_id, site_id, title, text, lang,
+         {'c': category} AS filed
+  FROM (SELECT DISTINCT ON (revision_id) * FROM articles)
+  UNION ALL
+  SELECT article_id, event_time, 1, event_id, lower(trim(op)) = 'delete', revision_id, site_id, title, text, lang, NULL
+  FROM (SELECT DISTINCT ON (event_id) * FROM article_edits) WHERE lower(trim(op)) IN ('upsert', 'delete')),
+timed AS (
+  SELECT *, lead(t) OVER (PARTITION BY article_id ORDER BY t, fed, id) AS valid_to,
+         last_value(filed IGNORE NULLS) OVER (PARTITION BY article_id ORDER BY t, fed, id
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_filed
+  FROM changes)
+SELECT article_id, t AS valid_from, valid_to, revision_id, site_id, title, text, lang, last_filed.c AS category
+FROM timed WHERE NOT deleted AND (valid_to IS NULL OR valid_to > t)"""

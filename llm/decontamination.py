@@ -3,7 +3,7 @@
 Texts become templates: numbers, names and units of measure give way to typed slots. A
 document holds a question if a run of template words equals one of the question's and the
 values in the slots correspond one to one, as they do when only parameters were changed.
-For that, a window's hash also covers where each slot's value stands first in the window.
+For that, windows of equal templates are compared by where each slot's value stands first.
 Where too few plain words are left to tell a question by, its words must be equal literally.
 """
 
@@ -56,40 +56,53 @@ def common_starts(items: DataFrame) -> list[str]:
         .where("starts and lower and not name").select("bare").collect()]
 
 
-def windows(words: Column, size: int, plain: int, common: list[str]) -> Column:
-    """Place and hash of all windows of ``size`` template words.
+#: How a window was read: capitalized words that begin sentences as plain words or as names, or all words literally.
+_AS_PLAIN, _AS_NAMES, _LITERAL = 0, 1, 2
 
-    Two windows agree if their plain words are equal, their slots are of the same types and
-    equal values stand in the same slots. Windows with slots and fewer than ``plain`` plain
-    words agree if all their words are equal, numbers and names included.
 
-    Capitalized words that begin a sentence count as plain words. Windows that hold some
-    besides the ``common`` ones come once more with these as names, if ``plain`` plain words
-    are left.
+def windows(texts: DataFrame, size: int, common: list[str], literally: bool) -> DataFrame:
+    """All windows of ``size`` template words: ``place``, ``reading``, ``template`` and the texts' other columns.
+
+    ``texts`` has the column ``words`` from ``slot_words``. A template is the hash of the
+    plain words and of the slots' types. Windows with capitalized words that begin a sentence,
+    besides the ``common`` ones, come once more with these as names. With ``literally`` all
+    windows also come with the hash of their words, numbers and names included. ``readings``
+    holds the text's words in the first two readings, for ``agreed``.
     """
+    keep = [c for c in texts.columns if c != "words"]
+    once = lambda **columns: F.explode(F.array(F.struct(*[c.alias(n) for n, c in columns.items()])))  # filters don't copy it
     starts_as_name = lambda w: w.startswith(_START) & ~w.isin([_START + c for c in common])
+    named = lambda w: F.when(starts_as_name(w), F.translate(w, _START, _NAME)).otherwise(F.translate(w, _START, ""))
     code = lambda w: F.when(is_slot(w), F.least(F.ascii(w), F.lit(48)).cast("bigint")).otherwise(F.xxhash64(w))
-    hashes = lambda own: grams(F.transform(own, code), size)
-    literal = lambda own: grams(F.transform(own, lambda w: F.xxhash64(F.translate(w, _NAME + _UNIT, ""))), size)[0]
-    places = lambda own: F.transform(own, lambda w: F.when(is_slot(w), F.array_position(own, w)).otherwise(0))
-    general = lambda at: F.size(F.array_remove(at, 0)) > size - plain
-    window = lambda i, h: F.struct(i.alias("place"), h.alias("window"))
+    hashes = lambda words, of: grams(F.transform(words, of), size)
+
+    texts = texts.select(*keep, once(words=F.col("words")).alias("w")).select(*keep, once(
+        plain=F.transform("w.words", lambda w: F.translate(w, _START, "")), names=F.transform("w.words", named)).alias("readings"))
+    found = {"as_plain": hashes(F.col("readings.plain"), code), "as_names": hashes(F.col("readings.names"), code)}
+    if literally:
+        found["literal"] = hashes(F.col("readings.plain"), lambda w: F.xxhash64(bare(w)))
+    texts = texts.select(*keep, "readings", once(**found).alias("h"))
+    texts = texts.select(*keep, "readings", F.posexplode(F.arrays_zip(*[F.col(f"h.{n}").alias(n) for n in found])).alias("place", "h"))
+    each = F.posexplode(F.array(*[F.col(f"h.{n}") for n in found])).alias("reading", "template")
+    texts = texts.select(*keep, "readings", "place", F.col("h.as_plain").alias("_plain"), each)
+    return texts.where(f"reading <> {_AS_NAMES} or template <> _plain").drop("_plain")
+
 
-    def as_plain(words: Column, found: Column) -> Column:
-        by_slots = lambda own, h: let(places(own), lambda at: F.when(general(at), literal(own)).otherwise(F.xxhash64(h, at)))
-        return F.transform(found, lambda h, i: window(i, let(F.slice(words, i + 1, size), lambda own: F.when(
-            F.exists(own, is_slot), by_slots(own, h)).otherwise(h))))
+def bare(word: Column) -> Column:
+    return F.translate(word, _NAME + _UNIT, "")
 
-    def as_names(words: Column, found: Column) -> Column:
-        named = F.transform(words, lambda w: F.when(starts_as_name(w), F.translate(w, _START, _NAME)).otherwise(F.translate(w, _START, "")))
-        by_slots = lambda own, h: let(places(own), lambda at: F.when(~general(at), F.xxhash64(h, at)))
-        # The hashes of both readings differ just where a window holds such a name.
-        return let(named, lambda ws: F.filter(F.transform(hashes(ws), lambda h, i: window(i, F.when(
-            h != F.get(found, i), by_slots(F.slice(ws, i + 1, size), h)))), lambda x: x["window"].isNotNull()))
 
-    plain_words = lambda ws: F.transform(ws, lambda w: F.translate(w, _START, ""))
-    return let(words, lambda marked: let(plain_words(marked), lambda ws: let(hashes(ws), lambda found: F.when(
-        F.exists(marked, starts_as_name), F.concat(as_plain(ws, found), as_names(marked, found))).otherwise(as_plain(ws, found)))))
+def agreed(size: int, plain: int) -> Column:
+    """What must be equal besides the templates for two windows to agree; null if a window can't be told by this reading.
+
+    Equal values must stand in the same slots. A window with slots and fewer than ``plain``
+    plain words is too general for that and counts only literally.
+    """
+    words = F.when(F.col("reading") == _AS_NAMES, F.col("readings.names")).otherwise(F.col("readings.plain"))
+    places = lambda own: F.transform(own, lambda w: F.when(is_slot(w), F.array_position(own, w)).otherwise(0))
+    general = lambda at: F.exists(at, lambda p: p > 0) & (F.size(F.array_remove(at, 0)) > size - plain)
+    return let(F.slice(words, F.col("place") + 1, size), lambda own: let(places(own), lambda at: F.when(
+        general(at) == (F.col("reading") == _LITERAL), F.when(general(at), F.lit(0).cast("bigint")).otherwise(F.xxhash64(at)))))
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, plain: int = PLAIN) -> DataFrame:
@@ -108,12 +121,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, plain:
     common = common_starts(items)
     found = docs.sparkSession.createDataFrame([], "doc_id long, text_key long, item_id long, shift int, place int, n int")
     for n in sorted(r["n"] for r in items.select("n").distinct().collect()):  # at most size lengths
-        sought = tables.written(items.where(F.col("n") == n).select(
-            "item_id", F.inline(windows(F.col("words"), n, plain, common)).alias("item_place", "window")), "benchmark-windows")
+        sought = tables.written(windows(items.where(F.col("n") == n).select("item_id", "words"), n, common, True).select(
+            "item_id", F.col("place").alias("item_place"), "reading", "template", agreed(n, plain).alias("item_slots"))
+            .where("item_slots is not null"), "benchmark-windows")
+        literally = not sought.where(F.col("reading") == _LITERAL).isEmpty()
+        # Either reading of one text may agree with either of another; literal hashes meet only each other.
+        sought = sought.withColumn("item_literal", F.col("reading") == _LITERAL).drop("reading")
         if sought.count() <= BROADCAST_WINDOWS:
             sought = F.broadcast(sought)
-        own = docs.select("doc_id", "text_key", F.inline(windows(slot_words(F.col("text")), n, plain, common)).alias("place", "window"))
-        found = found.union(own.join(sought, "window").select(
+        own = windows(docs.select("doc_id", "text_key", slot_words(F.col("text")).alias("words")), n, common, literally)
+        own = own.join(sought, "template").where((F.col("reading") == _LITERAL) == F.col("item_literal"))
+        # Generated columns don't become join keys, so slots are compared only where templates are equal.
+        own = own.select("doc_id", "text_key", "item_id", "place", "item_place", "item_slots", F.explode(F.array(agreed(n, plain))).alias("slots"))
+        found = found.union(own.where("slots = item_slots").select(
             "doc_id", "text_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift"), "place", F.lit(n)))
     return (found.groupBy("doc_id", "text_key", "item_id", "shift").agg((F.max("place") - F.min("place") + F.max("n")).alias("n_words"))
             .groupBy("doc_id", "text_key", "item_id").agg(F.max("n_words").alias("n_words")))

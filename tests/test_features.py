@@ -61,3 +61,15 @@ def test_vocabulary_matches_countvectorizer(spark, corpus):
     cv = CountVectorizer(inputCol="tokens", outputCol="v", minDF=1).fit(corpus)
     f = ft.fit_features(corpus, min_df=1, cap=100)
     assert sorted(cv.vocabulary) == sorted(f.terms)
+
+
+@pytest.mark.parametrize("cap", [1, 3, 250, 4000, 100_000])
+def test_capped_vocabulary_without_sorting_all_terms(spark, cap):
+    """Made-up counts: a few frequent terms, and thousands that all occur twice."""
+    terms = [(f"w{i}", 5_000_000 // (i + 1) + 3, 1) for i in range(2000)]
+    terms += [(f"{i * 7919 % 20_000:05d}", 2, 1) for i in range(20_000)] + [("\u00e4", 2, 1), ("\U0001f600", 2, 1), ("", 2, 1)]
+    stats = spark.createDataFrame(terms, "term string, tf long, df long")
+    want = sorted(terms, key=lambda t: (-t[1], t[0].encode()))[:cap]
+    got = ft.select_vocabulary(stats, 1, cap).orderBy("term_id").collect()
+    assert [(r.term_id, r.term) for r in got] == [(i, t[0]) for i, t in enumerate(want)]
+    assert ft.top_candidates(stats, cap).count() <= cap + 60

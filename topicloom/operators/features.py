@@ -14,6 +14,7 @@ pass over the corpus is spent re-counting document frequencies.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Optional
 
@@ -69,20 +70,50 @@ def term_stats(corpus: DataFrame, doc_col: str = "doc_id",
                                     F.count(F.lit(1)).alias("df"))
 
 
+#: Counts below this have a level of their own; greater ones share 64 levels per doubling.
+_EXACT_LEVELS = 1024
+#: Resolution of the sketch that splits a level of equal counts.
+_RESOLUTION = 10_000
+
+
+def top_candidates(stats: DataFrame, cap: int) -> DataFrame:
+    """The terms that can be among the top ``cap`` by tf, then term; few more than ``cap``.
+
+    A histogram of a few thousand levels of tf finds the level where the cap falls. If all its
+    terms have the same tf, a sketch of their first bytes splits it further. Nothing is sorted.
+    """
+    tf = F.col("tf")
+    level = F.when(tf < _EXACT_LEVELS, tf).otherwise(
+        _EXACT_LEVELS + F.floor((F.log2(tf) - math.log2(_EXACT_LEVELS)) * 64)).cast("int")
+    above = 0
+    for at, n in sorted(stats.groupBy(level).count().collect(), reverse=True):
+        if above + n > cap:
+            break
+        above += n
+    else:
+        return stats
+    share = (cap - above) / n + 2 / _RESOLUTION
+    if at >= _EXACT_LEVELS or share >= 1:
+        return stats.where(level >= at)
+    place = F.conv(F.rpad(F.hex(F.substring(F.col("term").cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("long")
+    last = stats.where(level == at).agg(F.percentile_approx(place, share, _RESOLUTION)).first()[0]
+    return stats.where((level > at) | ((level == at) & (place <= last)))
+
+
 def select_vocabulary(stats: DataFrame, min_df: int, cap: int,
                       max_df: Optional[float] = None,
                       n_docs: Optional[int] = None) -> DataFrame:
     """Capped vocabulary: df >= min_df (and df <= max_df x N), top ``cap`` by tf then term.
 
-    The cap is applied by a top-k (bounded by ``cap`` per task) before the
-    terms are numbered, so only ``cap`` rows ever meet in one task.
+    Terms that can't make the cap go before any sort, so little more than
+    ``cap`` rows are sorted in all. ``stats`` is read more than once.
     """
     v = stats.where(F.col("df") >= min_df)
     if max_df is not None:
         if n_docs is None:
             raise ValueError("max_df needs the number of documents")
         v = v.where(F.col("df") <= F.lit(float(max_df)) * F.lit(n_docs))
-    top = v.orderBy(F.desc("tf"), F.asc("term")).limit(int(cap))
+    top = top_candidates(v, int(cap)).orderBy(F.desc("tf"), F.asc("term")).limit(int(cap))
     w = Window.orderBy(F.desc("tf"), F.asc("term"))
     return top.select((F.row_number().over(w) - 1).cast("int").alias("term_id"),
                       "term", "tf", "df")
@@ -161,9 +192,10 @@ def fit_features(corpus: DataFrame, min_df: int, cap: int,
     """
     if n_docs is None:
         n_docs = corpus.count()
-    stats = term_stats(corpus, doc_col, tokens_col)
+    stats = term_stats(corpus, doc_col, tokens_col).persist()
     vocab = with_idf(select_vocabulary(stats, min_df, cap, max_df, n_docs), n_docs)
     vocab = vocab.persist()
     rows = vocab.orderBy("term_id").select("term", "idf").collect()
+    stats.unpersist()
     return Features(vocab=vocab, terms=[r.term for r in rows], idf=[r.idf for r in rows],
                     n_docs=n_docs)

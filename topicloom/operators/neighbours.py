@@ -16,19 +16,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.reports import top_n
-from topicloom.session import cut_lineage
+from topicloom.session import new_dir
 
 #: Documents per block; a task holds two blocks and scores them in chunks of rows.
-BLOCK = 4096
+BLOCK = 1024
 #: Most pivots; every document is compared with all of them.
 MAX_PIVOTS = 1024
 #: Documents drawn for each pivot to choose.
 DRAWN = 8
-_CHUNK = 1024
+_CHUNK = 512
 #: Angles below this are lost to rounding.
 _SLACK = 1e-6
 
 
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a table in the shared checkpoint folder, so that it is computed once."""
+    path = new_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _angles(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, 0.0, 1.0))
 
@@ -38,12 +45,16 @@ def _best(q: pd.DataFrame, c: pd.DataFrame, n: int) -> tuple[np.ndarray, np.ndar
     c = c.sort_values("doc_id", kind="stable")
     ids, ci = q["doc_id"].to_numpy(), c["doc_id"].to_numpy()
     qv, cv = np.vstack(q["u"].to_numpy()), np.vstack(c["u"].to_numpy())
-    found, scores = [], []
+    found, scores, most = [], [], min(n, len(ci))
     for at in range(0, len(ids), _CHUNK):
         # Rounded, as equal mixtures may differ in the last bits of their products.
         sim = np.round(np.clip(qv[at:at + _CHUNK] @ cv.T, 0.0, 1.0), 12)
         sim[ids[at:at + _CHUNK, None] == ci] = -1.0
-        best = np.argsort(-sim, axis=1, kind="stable")[:, :n]
+        # All that equal or beat the n-th score, best first, then by id.
+        cut = np.partition(sim, len(ci) - most, axis=1)[:, len(ci) - most]
+        row, col = np.nonzero(sim >= cut[:, None])
+        order = np.lexsort((col, -sim[row, col], row))
+        best = col[order][np.searchsorted(row, np.arange(len(sim)))[:, None] + np.arange(most)]
         found.append(ci[best])
         scores.append(np.take_along_axis(sim, best, axis=1))
     return np.concatenate(found), np.concatenate(scores)
@@ -57,7 +68,7 @@ def _within(n: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         ids, sims = _best(block, block, n)
-        full = sims.shape[1] == n and n > 0
+        full = sims.shape[1] == n
         reach = np.where(sims[:, -1] >= 0, _angles(sims[:, -1]), math.pi) if full else np.full(len(block), math.pi)
         place = block["doc_id"].groupby([u.tobytes() for u in block["u"]]).rank(method="first")
         return block[["doc_id", "block", "u"]].assign(reach=reach, listed=place <= n + 1, ids=list(ids), sims=list(sims))
@@ -86,11 +97,9 @@ def grouped(mix: DataFrame, block: int, doc_col: str, vec_col: str) -> tuple[Dat
     """Unit vectors with their pivot and block; the pivots; and each group's size and range of angles."""
     spark = mix.sparkSession
     norm = F.sqrt(F.aggregate(vec_col, F.lit(0.0), lambda s, x: s + x * x))
-    unit = cut_lineage(mix.select(F.col(doc_col).cast("long").alias("doc_id"), F.transform(vec_col, lambda x: x / norm).alias("u")))
+    unit = _written(mix.select(F.col(doc_col).cast("long").alias("doc_id"), F.transform(vec_col, lambda x: x / norm).alias("u")), "mixtures")
     total = unit.count()
-    # Enough blocks for their pairs to occupy every core.
-    least = math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
-    wanted = min(MAX_PIVOTS, max(least, math.ceil(total / block)))
+    wanted = min(MAX_PIVOTS, math.ceil(total / block))
     drawn = unit.orderBy(F.xxhash64("doc_id"), "doc_id").limit(DRAWN * wanted).collect()
     pivots = far_apart(np.array([r.u for r in drawn]), wanted)
 
@@ -141,8 +150,8 @@ def nearest_documents(mix: DataFrame, n: int = 5, block: int = BLOCK, doc_col: s
     per pivot are all that reaches the driver. An empty table gives no rows.
     """
     placed, pivots, groups = grouped(mix, block, doc_col, vec_col)
-    first = cut_lineage(placed.groupBy("block").applyInPandas(
-        _within(n), "doc_id long, block int, u array<double>, reach double, listed boolean, ids array<long>, sims array<double>"))
+    first = _written(placed.groupBy("block").applyInPandas(
+        _within(n), "doc_id long, block int, u array<double>, reach double, listed boolean, ids array<long>, sims array<double>"), "neighbours")
     queries = visits(first, pivots, groups)
     pairs = queries.select(F.col("home").alias("asking"), F.col("block").alias("asked")).distinct()
     others = first.where("listed").select(F.col("block").alias("asked"), "doc_id", "u").join(pairs, "asked")

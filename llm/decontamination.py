@@ -17,6 +17,8 @@ from llm.columns import grams, let
 
 #: Template words of a window, and how many plain words it needs for other values to match.
 WINDOW, PLAIN = 10, 5
+#: Texts are searched in parts of so many windows, so that a window carries only the words near it.
+PART = 64
 #: Benchmarks of up to so many windows are broadcast (some 100 bytes each); larger ones are shuffled.
 BROADCAST_WINDOWS = 200_000
 #: Units of measure that count as a slot after a number.
@@ -67,7 +69,8 @@ def windows(texts: DataFrame, size: int, common: list[str], literally: bool) ->
     plain words and of the slots' types. Windows with capitalized words that begin a sentence,
     besides the ``common`` ones, come once more with these as names. With ``literally`` all
     windows also come with the hash of their words, numbers and names included. ``readings``
-    holds the text's words in the first two readings, for ``agreed``.
+    holds the words around the window in the first two readings and the place where they
+    start, for ``agreed``. Long texts come in parts, so memory doesn't grow with a text's length squared.
     """
     keep = [c for c in texts.columns if c != "words"]
     once = lambda **columns: F.explode(F.array(F.struct(*[c.alias(n) for n, c in columns.items()])))  # filters don't copy it
@@ -76,15 +79,19 @@ def windows(texts: DataFrame, size: int, common: list[str], literally: bool) ->
     code = lambda w: F.when(is_slot(w), F.least(F.ascii(w), F.lit(48)).cast("bigint")).otherwise(F.xxhash64(w))
     hashes = lambda words, of: grams(F.transform(words, of), size)
 
-    texts = texts.select(*keep, once(words=F.col("words")).alias("w")).select(*keep, once(
-        plain=F.transform("w.words", lambda w: F.translate(w, _START, "")), names=F.transform("w.words", named)).alias("readings"))
+    starts = lambda words: F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)), F.lit(PART))
+    parts = lambda words: F.transform(starts(words), lambda i: F.struct(
+        i.alias("start"), F.slice(words, i + 1, F.lit(PART + size - 1)).alias("words")))
+
+    texts = texts.select(*keep, F.explode(let(F.col("words"), parts)).alias("w")).select(*keep, once(
+        start=F.col("w.start"), plain=F.transform("w.words", lambda w: F.translate(w, _START, "")), names=F.transform("w.words", named)).alias("readings"))
     found = {"as_plain": hashes(F.col("readings.plain"), code), "as_names": hashes(F.col("readings.names"), code)}
     if literally:
         found["literal"] = hashes(F.col("readings.plain"), lambda w: F.xxhash64(bare(w)))
     texts = texts.select(*keep, "readings", once(**found).alias("h"))
-    texts = texts.select(*keep, "readings", F.posexplode(F.arrays_zip(*[F.col(f"h.{n}").alias(n) for n in found])).alias("place", "h"))
+    texts = texts.select(*keep, "readings", F.posexplode(F.arrays_zip(*[F.col(f"h.{n}").alias(n) for n in found])).alias("at", "h"))
     each = F.posexplode(F.array(*[F.col(f"h.{n}") for n in found])).alias("reading", "template")
-    texts = texts.select(*keep, "readings", "place", F.col("h.as_plain").alias("_plain"), each)
+    texts = texts.select(*keep, "readings", (F.col("readings.start") + F.col("at")).alias("place"), F.col("h.as_plain").alias("_plain"), each)
     return texts.where(f"reading <> {_AS_NAMES} or template <> _plain").drop("_plain")
 
 
@@ -101,7 +108,7 @@ def agreed(size: int, plain: int) -> Column:
     words = F.when(F.col("reading") == _AS_NAMES, F.col("readings.names")).otherwise(F.col("readings.plain"))
     places = lambda own: F.transform(own, lambda w: F.when(is_slot(w), F.array_position(own, w)).otherwise(0))
     general = lambda at: F.exists(at, lambda p: p > 0) & (F.size(F.array_remove(at, 0)) > size - plain)
-    return let(F.slice(words, F.col("place") + 1, size), lambda own: let(places(own), lambda at: F.when(
+    return let(F.slice(words, F.col("place") - F.col("readings.start") + 1, size), lambda own: let(places(own), lambda at: F.when(
         general(at) == (F.col("reading") == _LITERAL), F.when(general(at), F.lit(0).cast("bigint")).otherwise(F.xxhash64(at)))))
 
 

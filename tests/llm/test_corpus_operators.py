@@ -122,6 +122,19 @@ def test_benchmark_items_are_found_with_other_names_where_sentences_begin(docs,
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_items(frame, benchmark).collect()} == {(1, 7), (2, 7), (4, 7)}
 
 
+def test_windows_of_long_texts_carry_only_words_near_them(docs, spark):
+    item = "So Tom has 3 apples and gives 2 apples to his friend Anna before they walk home."
+    texts = [f"{prose(13, n)} {item} {prose(14, 500)}" for n in range(50, 70)]  # the item lies across the ends of parts
+    frame = docs(list(enumerate(texts)))
+    words = frame.select("doc_id", decontamination.slot_words(frame["text"]).alias("words"))
+    found = decontamination.windows(words, 10, [], True)
+    assert found.selectExpr("max(size(readings.plain))").first()[0] < 100
+    assert (found.where("reading = 0").groupBy("doc_id").count().join(words, "doc_id").where("count <> size(words) - 9").count()) == 0
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    rows = decontamination.find_items(frame, benchmark).collect()
+    assert {(r["doc_id"], r["n_words"]) for r in rows} == {(i, 17) for i in range(len(texts))}
+
+
 def test_bpe_equals_the_tokenizers_library(docs):
     from tokenizers import Tokenizer
     spec = bpe.tokenizer_file()

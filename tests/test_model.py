@@ -8,6 +8,7 @@ import random
 import string
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from table_checks import sf_dir
@@ -61,7 +62,20 @@ def test_ranked_terms_laws(spark, run):
         assert all(x > 0 for x in w) and w == sorted(w, reverse=True) and sum(w) <= 1 + 1e-9
 
 
+def test_likelihood_is_the_models_without_its_pass_over_all_topics_per_document(spark, monkeypatch):
+    rng, size = random.Random(3), 60
+    rows = [(i, Vectors.sparse(size, sorted(rng.sample(range(size), 12)), [1.0 + j % 3 for j in range(12)])) for i in range(50)]
+    rows += [(50, Vectors.sparse(size, [], [])), (51, Vectors.sparse(size, [5], [0.0]))]
+    docs = spark.createDataFrame(rows, ["doc_id", "features"])
+    model = lda.fit(docs, RunConfig(num_topics=3, max_iterations=2, subsampling_rate=1.0), size).model
+    expected = model.logLikelihood(docs)
+    monkeypatch.delattr(type(model).__mro__[1], "logLikelihood")  # it computes the whole topic matrix for each document
+    assert lda.log_likelihood(model, docs) == pytest.approx(expected, rel=1e-4)
+    assert lda.log_likelihood(model, docs.limit(0)) < 0
+
+
 def test_fit_metrics_laws(spark, run):
+    assert run.log_likelihood == pytest.approx(run.model.logLikelihood(run.vectors), rel=1e-5)
     assert run.log_likelihood < 0 and math.isfinite(run.log_likelihood)
     assert run.log_perplexity > 0
     summary = lda.topic_summary(run.model, run.vocab_size).collect()

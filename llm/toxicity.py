@@ -76,8 +76,9 @@ def char_model(docs: DataFrame) -> np.ndarray:
         at = np.flatnonzero(total)
         yield pd.DataFrame({"code": at, "n": total[at]})
 
-    found = (docs.where("text is not null").select("text").mapInPandas(count, "code long, n long")
-             .groupBy("code").agg(F.sum("n").alias("n")).toPandas())
+    with tables.lean(docs.sparkSession):
+        found = (docs.where("text is not null").select("text").mapInPandas(count, "code long, n long")
+                 .groupBy("code").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros(CLASSES ** 3)
     counts[found["code"]] = found["n"]
     counts = counts.reshape(CLASSES, CLASSES, CLASSES)

@@ -5,8 +5,11 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
 
-from llm import bpe, decontamination, licenses, line_dedup, near_dedup, quality, repeats, shards, toxicity, vector_search
+from llm import (bpe, decontamination, licenses, line_dedup, near_dedup, quality, repeats, shards, tables, toxicity,
+                 vector_search)
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ru") for b in ("sen", "tor", "vil") for c in ("a", "o", "um", "ix")]
 ODD = [(None, "null id"), (90, None), (91, ""), (92, " \n "), (93, "same row"), (93, "same row")]
@@ -82,6 +85,17 @@ def test_repeated_lines_are_found_whatever_the_white_space(docs):
     assert {r["doc_id"]: r["removed"] for r in line_dedup.repeated_lines(frame).collect()} == {2: [0, 6], 3: [0]}
 
 
+def test_written_tables_send_small_batches_to_python_workers(spark):
+    @F.pandas_udf("long")
+    def batch_size(ids: pd.Series) -> pd.Series:
+        return pd.Series(len(ids), index=ids.index)
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    sizes = tables.written(spark.range(0, 5000, 1, 1).select(batch_size("id").alias("n")), "batches")
+    assert sizes.agg(F.max("n"), F.count("*")).first() == (1000, 5000)
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_repeated_passages_match_a_comparison_of_all_windows(docs):
     shared, size = prose(6, 30), 60
     texts = {1: "ab" * 80, 2: prose(7, 20) + shared + prose(8, 5), 3: shared[20:] + "é" + prose(9, 20), 4: prose(10, 20), 91: "", 90: None}

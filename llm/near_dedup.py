@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from llm import tables
 from llm.columns import can_match, prefix_size
 from llm.graph import components
-from llm.hashing import U, Words, mix, unit, words
+from llm.hashing import U, Words, by_text, mix, text_codes, unit, word_runs, words
 
 #: Words of a shingle, and the least Jaccard similarity of near duplicates.
 SHINGLE, SIMILARITY = 5, 0.8
@@ -76,34 +76,12 @@ def _throw(out: np.ndarray, item: np.ndarray, weight: np.ndarray, owner: np.ndar
         low, high, piece = high, high * 2, piece + 1
 
 
-def text_codes(w: Words) -> np.ndarray:
-    """A hash of each text's word sequence; 0 for texts without words."""
-    size = np.diff(w.first)
-    place = np.arange(len(w.code)) - np.repeat(w.first[:-1], size)
-    out = np.zeros(len(size), U)
-    if len(w.code):
-        out[size > 0] = np.add.reduceat(mix(w.code + place.astype(U)), w.first[:-1][size > 0])
-    return np.where(size > 0, mix(out + size.astype(U)) | U(1), U(0))
-
-
 def shingles(w: Words, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles: hashes, how often each occurs, and the text each belongs to.
 
     A text of fewer words than a shingle has one shingle of all its words.
     """
-    size = np.diff(w.first)
-    text = np.repeat(np.arange(len(size)), size)
-    n = max(0, len(w.code) - SHINGLE + 1)
-    found = np.zeros(n, U)
-    for j in range(SHINGLE):
-        found = mix(found + w.code[j: j + n])
-    inside = text[:n] == text[SHINGLE - 1:] if n else np.zeros(0, bool)
-    short = np.flatnonzero((size > 0) & (size < SHINGLE))
-    found, text = np.concatenate([found[inside], codes[short]]), np.concatenate([text[:n][inside], short])
-    order = np.lexsort((found, text))
-    found, text = found[order], text[order]
-    new = np.flatnonzero(np.r_[True, (found[1:] != found[:-1]) | (text[1:] != text[:-1])]) if len(found) else order
-    return found[new], np.diff(np.r_[new, len(found)]), text[new]
+    return by_text(*word_runs(w, codes, SHINGLE))
 
 
 def sketch(docs: DataFrame, count_repeats: bool = False) -> DataFrame:

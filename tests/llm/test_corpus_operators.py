@@ -6,9 +6,10 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from llm import (bpe, decontamination, licenses, line_dedup, near_dedup, quality, repeats, shards, tables, toxicity,
+from llm import (bpe, decontamination, hashing, licenses, line_dedup, near_dedup, quality, repeats, shards, tables, toxicity,
                  vector_search)
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ru") for b in ("sen", "tor", "vil") for c in ("a", "o", "um", "ix")]
@@ -85,6 +86,13 @@ def test_repeated_lines_are_found_whatever_the_white_space(docs):
     assert {r["doc_id"]: r["removed"] for r in line_dedup.repeated_lines(frame).collect()} == {2: [0, 6], 3: [0]}
 
 
+def test_spaced_words_are_cut_at_all_white_space():
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F]
+    texts = ["".join(f"w{i}é\u3042{c}" for i, c in enumerate(spaces)), "", " one,two \u2003", "\u00a0", "\u2010 \u00c2\u3001", None, "\u3042\u2028"]
+    got = [w.data[a:b].tobytes().decode() for w in hashing.spaced_words(pa.array(texts)) for a, b in zip(w.start, w.end)]
+    assert got == [word for t in texts for word in (t or "").split()]
+
+
 def test_written_tables_send_small_batches_to_python_workers(spark):
     @F.pandas_udf("long")
     def batch_size(ids: pd.Series) -> pd.Series:

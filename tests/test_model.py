@@ -74,6 +74,22 @@ def test_likelihood_is_the_models_without_its_pass_over_all_topics_per_document(
     assert lda.log_likelihood(model, docs.limit(0)) < 0
 
 
+def test_persisted_documents_are_not_unpacked_for_every_mini_batch(spark, monkeypatch):
+    rows = [(i, Vectors.sparse(6, [i % 6], [1.0 + i % 2])) for i in range(40)]
+    docs = spark.createDataFrame(rows, ["doc_id", "features"]).coalesce(1).persist()
+    cfg, levels, plain_fit = RunConfig(num_topics=2, max_iterations=3, subsampling_rate=0.5), [], lda.LDA.fit
+
+    def watched_fit(self, dataset):
+        levels.append(dataset.storageLevel)
+        return plain_fit(self, dataset)
+
+    monkeypatch.setattr(lda.LDA, "fit", watched_fit)
+    topics = [lda.fit(d, cfg, 6).model.topicsMatrix().toArray() for d in (docs, docs.select("features"))]
+    assert not any(level.useMemory or level.useDisk for level in levels)  # MLlib keeps only such vectors unpacked
+    assert (topics[0] == topics[1]).all()
+    docs.unpersist()
+
+
 def test_fit_metrics_laws(spark, run):
     assert run.log_likelihood == pytest.approx(run.model.logLikelihood(run.vectors), rel=1e-5)
     assert run.log_likelihood < 0 and math.isfinite(run.log_likelihood)

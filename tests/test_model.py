@@ -90,6 +90,15 @@ def test_persisted_documents_are_not_unpacked_for_every_mini_batch(spark, monkey
     docs.unpersist()
 
 
+def test_a_fit_has_few_partitions_however_many_the_corpus_has(spark):
+    corpus = spark.createDataFrame([(i, [f"w{i % 7}", f"w{i % 5}"]) for i in range(300)], "doc_id long, tokens array<string>")
+    cfg = RunConfig(num_topics=2, max_iterations=1, min_df=1, subsampling_rate=1.0)
+    run = run_on_corpus(corpus.repartition(150), cfg, 0, evaluate=False)
+    assert run.vectors.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert sorted(r.doc_id for r in run.vectors.select("doc_id").collect()) == list(range(300))
+    run.release()
+
+
 def test_fit_metrics_laws(spark, run):
     assert run.log_likelihood == pytest.approx(run.model.logLikelihood(run.vectors), rel=1e-5)
     assert run.log_likelihood < 0 and math.isfinite(run.log_likelihood)

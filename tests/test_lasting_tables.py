@@ -117,6 +117,24 @@ def test_every_setting_runs_or_has_a_reason(spark, tmp_path):
         setting_runs.run_settings(arts, stop, settings, out, reports=True)
 
 
+def test_settings_with_the_same_corpus_share_a_vocabulary(spark, tmp_path, monkeypatch):
+    arts = spark.createDataFrame([(i, i % 2, " ".join(f"w{chr(97 + (i * j) % 20)}x" for j in range(40))) for i in range(40)],
+                                 "revision_id long, site_id long, text string")
+    settings = spark.createDataFrame(
+        [(i, str(i), k, 1, None, df, None, 100, 5000, 15, 4, 1, 1.0, sites)
+         for i, (k, df, sites) in enumerate([(2, 2, None), (3, 2, None), (4, 2, None), (2, 30, None), (2, 2, [1])])],
+        "run_id long, run_name string, num_topics int, max_iterations int, vocab_size int, min_df int, max_df double, "
+        "min_text_length int, max_text_length int, min_tokens int, terms_per_topic int, seed long, "
+        "subsampling_rate double, site_ids array<long>")
+    built, plain = [], setting_runs.ft.fit_features
+    monkeypatch.setattr(setting_runs.ft, "fit_features", lambda *a, **k: built.append(a) or plain(*a, **k))
+    stop = spark.createDataFrame([("id", "pad")], "list_name string, word string")
+    got = {r.run_id: r for r in setting_runs.run_settings(arts, stop, settings, str(tmp_path / "out")).collect()}
+    assert len(built) == 3
+    assert [got[i].num_docs for i in range(5)] == [40, 40, 40, 40, 20]
+    assert got[0].vocab_size == got[1].vocab_size == got[2].vocab_size > got[3].vocab_size
+
+
 def test_bad_csv_records_are_kept_apart(spark, tmp_path):
     data = sf_dir("sf0.001")
     source = tmp_path / "csv"

@@ -99,6 +99,14 @@ def test_a_fit_has_few_partitions_however_many_the_corpus_has(spark):
     run.release()
 
 
+def test_a_corpus_of_few_partitions_keeps_its_layout(spark):
+    docs = spark.range(100).withColumnRenamed("id", "doc_id").repartition(2 * spark.sparkContext.defaultParallelism, "doc_id").persist()
+    docs.count()
+    places = [d.withColumn("at", F.spark_partition_id()).collect() for d in (docs.sortWithinPartitions("doc_id"), lda.fit_layout(docs))]
+    assert places[0] == places[1]
+    docs.unpersist()
+
+
 def test_fit_metrics_laws(spark, run):
     assert run.log_likelihood == pytest.approx(run.model.logLikelihood(run.vectors), rel=1e-5)
     assert run.log_likelihood < 0 and math.isfinite(run.log_likelihood)
